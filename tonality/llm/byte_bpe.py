@@ -27,7 +27,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # White space in the sense of Unicode, which leaves out the separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces remembered in a task before its memory of them starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 SLICE_ROWS = 256
 
 
