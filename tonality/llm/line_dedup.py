@@ -145,8 +145,9 @@ def remove_copied_passages(documents: DataFrame) -> DataFrame:
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(copied, i)), "\n")
     columns = [F.when(F.col(copied).isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text"
                else F.col(f"`{c}`") for c in documents.columns]
+    # A merge join is asked for, so that the plan doesn't change with the number of copies.
     return (documents.withColumn(key, F.struct("doc_id", F.xxhash64(text).alias("digest")))
-            .join(stored(found, "line-copies"), key, "left").select(*columns))
+            .join(stored(found, "line-copies").hint("merge"), key, "left").select(*columns))
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
