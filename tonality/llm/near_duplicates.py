@@ -172,12 +172,17 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                                             similarity - MARGIN))
             yield pd.DataFrame(sorted(links), columns=["left", "right"])
 
+    # Only buckets with several texts need the sketches.  Merge joins are asked for,
+    # so that the plan doesn't change with the size of the tables.
     members = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "near-duplicate-buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BLOCK))
-    return (texts.select("node", "sketch", F.explode("buckets").alias("bucket")).join(shared, "bucket")
-            .groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-            .select("members").mapInPandas(compare, "left bigint, right bigint").distinct())
+    places = stored(members.join(shared.hint("merge"), "bucket").select("node", "bucket", block.alias("block")),
+                    "near-duplicate-places")
+    return stored(texts.select("node", "sketch").join(places.hint("merge"), "node")
+                  .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+                  .select("members").mapInPandas(compare, "left bigint, right bigint").distinct(),
+                  "near-duplicate-links")
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
