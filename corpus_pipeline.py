@@ -36,15 +36,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     Documents without an id belong to no group and stay.
     """
     classes = stored(near_duplicates.group_near_duplicates(docs), "document-classes")
-    return (docs.join(classes, "doc_id", "left").where("class_id is null or class_id = doc_id")
+    return (docs.join(classes.hint("merge"), "doc_id", "left").where("class_id is null or class_id = doc_id")
             .select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, BENCHMARK))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "benchmark-leaks"), "doc_id", "left_anti") \
-        .select(docs.columns)
+    leaking = stored(leaks.select("doc_id").distinct(), "benchmark-leaks")
+    return docs.join(leaking.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
