@@ -84,7 +84,7 @@ def grow_trees(counts: pd.DataFrame) -> ContextTrees:
     """Context trees from the columns lang, string (ORDER + 1 bytes as an integer) and n."""
     languages = sorted(counts["lang"].unique())
     trees = ContextTrees(languages, [], [], [], [])
-    column = counts["lang"].map({lang: j for j, lang in enumerate(languages)}).to_numpy()
+    column = counts["lang"].map({lang: j for j, lang in enumerate(languages)}).to_numpy(dtype=np.int64)
     strings, n = counts["string"].to_numpy(), counts["n"].to_numpy(dtype=np.float64)
     for order in range(ORDER + 1):
         keys, row = np.unique(strings & ((1 << (8 * (order + 1))) - 1), return_inverse=True)
