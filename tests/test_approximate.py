@@ -12,7 +12,7 @@ from tonality.plans import post_text as pt
 def test_distinct_terms_within_bound(spark, medium_dir):
     exact = {r.lang: r.terms for r in pt.lang_vocabulary(spark, medium_dir).collect()}
     approx = {r.lang: r.approx_terms for r in pt.approx_distinct_terms(spark, medium_dir).collect()}
-    assert set(approx) <= set(exact)
+    assert set(approx) == set(exact)
     errors = [abs(approx[k] - exact[k]) / max(1, exact[k]) for k in approx]
     assert all(e <= 0.10 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -32,7 +32,8 @@ def test_split_records_handles_quotes_and_broken_lines():
     assert recs[1] == (["1", "x, y", "3"], False)
     assert recs[2] == (["2", "multi\r\nline", "4"], False)
     assert recs[3][1] is True
-    assert recs[4] == (["7", None, ""], False) or recs[4][0][0] == "7"
+    # A space after the closing quote means that the field was never closed.
+    assert recs[4][1] is True
     assert recs[5] == (["8", 'q "in" q', "9"], False)
 
 

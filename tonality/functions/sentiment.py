@@ -53,18 +53,12 @@ _CONTRAST_SCALE = 10
 _SUM_SCALE = Decimal(10) ** 12
 
 
-def _int_map(d: dict[str, Decimal], scale: int) -> Column | None:
-    if not d:
-        return None
-    keys = sorted(d)
-    values = []
-    for k in keys:
-        scaled = d[k] * scale
-        if scaled != scaled.to_integral_value():
-            raise ValueError(f"resource value {d[k]} for {k!r} has more decimals than supported")
-        values.append(int(scaled))
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(v) for v in values]))
+def _scaled(values: dict[str, Decimal], scale: int) -> dict[str, int]:
+    scaled = {word: value * scale for word, value in values.items()}
+    for word, value in scaled.items():
+        if value != value.to_integral_value():
+            raise ValueError(f"resource value {values[word]} for {word!r} has more decimals than supported")
+    return {word: int(value) for word, value in scaled.items()}
 
 
 def _negation_powers() -> list[int]:
@@ -77,17 +71,16 @@ def add_score(df: DataFrame, tokens: str, res: Resources, out: str = "score") ->
     ``tokens`` names an ``array<string>`` column of cleaned tokens (stop words
     kept).  Temporary columns are dropped again.
     """
-    lexicon = _int_map(res.lexicon, _VALENCE_SCALE)
-    if lexicon is None:
+    if not res.lexicon:
         return df.withColumn(out, F.lit(0.0))
-    boosters = _int_map(res.boosters, _WEIGHT_SCALE)
+    valence = text.literal_lookup(_scaled(res.lexicon, _VALENCE_SCALE), "int")
+    boost_of = text.literal_lookup(_scaled(res.boosters, _WEIGHT_SCALE), "int")
     negators = sorted(res.negators)
 
     def annotate(t: Column) -> Column:
-        weight = F.coalesce(F.try_element_at(boosters, t), F.lit(0)) if boosters is not None else F.lit(0)
         negator = F.coalesce(t.isin(negators), F.lit(False)) if negators else F.lit(False)
-        return F.struct(F.coalesce(F.try_element_at(lexicon, t), F.lit(0)).alias("v"),
-                        weight.alias("w"), negator.cast("int").alias("n"))
+        return F.struct(F.coalesce(valence(t), F.lit(0)).alias("v"),
+                        F.coalesce(boost_of(t), F.lit(0)).alias("w"), negator.cast("int").alias("n"))
 
     staged = (df
               .withColumn("_ann", F.transform(F.col(tokens), annotate))

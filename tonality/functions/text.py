@@ -12,24 +12,26 @@ then collapse whitespace.  Characters are deleted, not replaced by spaces, so
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whitespace: tab through carriage return, U+001C to U+0020, U+0085 and every
 # Unicode space separator (so the no-break space U+00A0 separates words).
-WHITESPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
-NON_WHITESPACE = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
+WHITESPACE = r"[\t-\r\x1c-\x20\x85\p{Zs}]"
+NON_WHITESPACE = r"[^\t-\r\x1c-\x20\x85\p{Zs}]"
 # Word characters of a mention: Unicode letters, Unicode digits, underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
-# A URL is a run starting with "http" or "www" up to the next whitespace; a
-# mention is "@" followed by word characters.  No word boundary is required,
+# A URL is "http" or "www" with at least one more character, up to the next
+# whitespace; a mention is "@" followed by word characters.  No word boundary is required,
 # so "awwww" keeps only its first letter.
-URL_OR_MENTION = rf"http{NON_WHITESPACE}*|www{NON_WHITESPACE}*|@{WORD_CHAR}+"
+URL_OR_MENTION = rf"http{NON_WHITESPACE}+|www{NON_WHITESPACE}+|@{WORD_CHAR}+"
 DECIMAL_DIGIT = r"\p{Nd}"
-NOT_LETTER_OR_SPACE = r"[^a-zA-Z\t-\r\x1c-\x20\x85\p{Z}]"
+NOT_LETTER_OR_SPACE = r"[^a-zA-Z\t-\r\x1c-\x20\x85\p{Zs}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -103,21 +105,30 @@ def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column
     return F.filter(_col(tokens), lambda t: ~t.isin(stop))
 
 
-def lemma_lookup(lemmas: dict[str, str]) -> Column | None:
-    """A literal map from word form to lemma, or None when empty."""
-    if not lemmas:
-        return None
-    forms = sorted(lemmas)
-    return F.map_from_arrays(F.array(*[F.lit(f) for f in forms]),
-                             F.array(*[F.lit(lemmas[f]) for f in forms]))
+def literal_lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function from a word to its value in ``values``, or null.
+
+    Spark searches a literal map from end to end.  The entries are therefore dealt
+    into many small maps by a checksum of the word, so that a look-up costs the
+    same however many words there are.
+    """
+    buckets: list[dict[str, object]] = [{} for _ in range(1 << (len(values) // 2).bit_length())]
+    for word, value in values.items():
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+
+    def look_up(word: Column) -> Column:
+        return F.try_element_at(F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int")), word)
+
+    return look_up
 
 
 def lemmatize(tokens: Column | str, lemmas: dict[str, str]) -> Column:
     """Replace each token listed as a form by its lemma; others pass through."""
-    lookup = lemma_lookup(lemmas)
-    if lookup is None:
+    if not lemmas:
         return _col(tokens)
-    return F.transform(_col(tokens), lambda t: F.coalesce(F.try_element_at(lookup, t), t))
+    lemma = literal_lookup(lemmas, "string")
+    return F.transform(_col(tokens), lambda t: F.coalesce(lemma(t), t))
 
 
 def join_tokens(tokens: Column | str) -> Column:

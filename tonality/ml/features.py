@@ -34,25 +34,36 @@ def term_statistics(df: DataFrame, words: str = "words") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total"), F.sum("h.first").alias("df")))
 
 
-def vocabulary_frame(df: DataFrame, words: str = "words", vocab_size: int = VOCAB_SIZE,
-                     min_df: int = MIN_DF) -> DataFrame:
-    """Ranked vocabulary: term, idx (0-based rank), total, df.
+def ranked_terms(df: DataFrame, words: str, vocab_size: int, min_df: int) -> list:
+    """The ``vocab_size`` most frequent terms, ties by term, as (term, total, df).
 
-    The ranking is a per-partition top-``vocab_size`` plus merge, so no task
-    ever holds more than the vocabulary size per partition.
+    Terms are counted by their total first, to find the total at which the
+    vocabulary is full; only terms that reach it are sorted and collected.
     """
-    stats = term_statistics(df, words).where(F.col("df") >= min_df)
-    top = stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size).collect()
-    spark = df.sparkSession
-    rows = [(r["term"], i, r["total"], r["df"]) for i, r in enumerate(top)]
-    return spark.createDataFrame(rows, "term string, idx int, total bigint, df bigint")
+    stats = term_statistics(df, words).where(F.col("df") >= min_df).persist()
+    try:
+        least = found = 0
+        for total, terms in sorted(stats.groupBy("total").count().collect(), reverse=True):
+            found += terms
+            if found >= vocab_size:
+                least = total
+                break
+        return (stats.where(F.col("total") >= least).orderBy(F.desc("total"), F.asc("term"))
+                .limit(vocab_size).collect())
+    finally:
+        stats.unpersist()
+
+
+def vocabulary_frame(df: DataFrame, words: str = "words", vocab_size: int = VOCAB_SIZE,
+                     min_df: int = MIN_DF) -> DataFrame:
+    """Ranked vocabulary: term, idx (0-based rank), total, df."""
+    rows = [(r["term"], i, r["total"], r["df"]) for i, r in enumerate(ranked_terms(df, words, vocab_size, min_df))]
+    return df.sparkSession.createDataFrame(rows, "term string, idx int, total bigint, df bigint")
 
 
 def fit_vocabulary(df: DataFrame, words: str = "words", vocab_size: int = VOCAB_SIZE,
                    min_df: int = MIN_DF) -> list[str]:
-    stats = term_statistics(df, words).where(F.col("df") >= min_df)
-    return [r["term"] for r in stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size)
-            .select("term").collect()]
+    return [r["term"] for r in ranked_terms(df, words, vocab_size, min_df)]
 
 
 class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):

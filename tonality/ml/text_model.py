@@ -78,6 +78,12 @@ def labels_of(model: PipelineModel) -> list[str]:
     return list(model.stages[0].labelsArray[0])
 
 
+def label_of(model: PipelineModel, category: str = "Category") -> Column:
+    """Class index of a stored category; -1, which no prediction equals, when the model doesn't know it."""
+    names = F.array(*[F.lit(x) for x in labels_of(model)])
+    return (F.array_position(names, F.col(category)) - 1).cast("double")
+
+
 def predicted_category(model: PipelineModel, prediction: str = "prediction") -> Column:
     """Label name of a predicted class index."""
     names = F.array(*[F.lit(x) for x in labels_of(model)])

@@ -13,18 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+SPREAD_SETTING = "spark.tonality.scanPartitions"
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy text work.
+    """Spread rows over as many partitions as :data:`SPREAD_SETTING` says.
 
-    Large inputs already arrive in many scan splits and are left alone (no
-    shuffle).  An input with fewer splits than the cluster's default
-    parallelism (for example one small Parquet row group) is redistributed
-    round-robin so text preparation does not run in a single task.
+    Off unless the session sets it.  It helps where a table has fewer file splits
+    than there are cores, and costs a shuffle of the rows.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

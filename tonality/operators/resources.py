@@ -1,11 +1,9 @@
 """Language resources: lexicon, boosters, negators, lemmas and stop words.
 
-Resources are small hand-made tables.  They are brought to the driver once,
-after their row counts are checked against :data:`MAX_INLINE_TERMS`, and are
-then inlined into expressions as literal sets and maps.  That keeps token
-lookups inside a narrow projection: no join, no shuffle, and the same plan in
-batch and streaming.  A resource larger than the bound is refused with a clear
-error rather than silently shipped to every task.
+Resources are dictionaries of a language: their size doesn't grow with the posts.
+They are read once and inlined into expressions as literal sets and maps.  That
+keeps token lookups inside a narrow projection: no join, no shuffle, and the same
+plan in batch and streaming.
 """
 
 from __future__ import annotations
@@ -17,23 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonality.sources import tables
 
-# Largest resource table inlined into expressions (rows).
-MAX_INLINE_TERMS = 20_000
-
-
-class ResourceTooLarge(ValueError):
-    pass
-
-
-def _bounded_rows(df: DataFrame, name: str, limit: int = MAX_INLINE_TERMS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ResourceTooLarge(
-            f"resource table {name!r} has more than {limit} rows; it is too large "
-            "to inline into expressions")
-    return rows
-
-
 @dataclass(frozen=True)
 class Resources:
     """Sentiment lexicon and text-preparation word lists."""
@@ -48,17 +29,15 @@ class Resources:
 def resources_from_frames(lexicon: DataFrame | None = None, boosters: DataFrame | None = None,
                           negators: DataFrame | None = None, lemmas: DataFrame | None = None,
                           stop_words: DataFrame | None = None) -> Resources:
-    """Collect the given resource tables (each size-checked) into :class:`Resources`."""
-    lex = {r["term"]: Decimal(r["valence"]) for r in
-           _bounded_rows(lexicon.select("term", "valence"), "lexicon")} if lexicon is not None else {}
-    boost = {r["term"]: Decimal(r["weight"]) for r in
-             _bounded_rows(boosters.select("term", "weight"), "boosters")} if boosters is not None else {}
-    neg = frozenset(r["term"] for r in _bounded_rows(negators.select("term"), "negators")) \
-        if negators is not None else frozenset()
-    lem = {r["form"]: r["lemma"] for r in _bounded_rows(lemmas.select("form", "lemma"), "lemmas")} \
-        if lemmas is not None else {}
-    stop = frozenset(r["term"] for r in _bounded_rows(stop_words.select("term"), "stop_words")) \
-        if stop_words is not None else frozenset()
+    """Collect the given resource tables into :class:`Resources`."""
+    def rows(table: DataFrame | None, *columns: str) -> list:
+        return table.select(*columns).collect() if table is not None else []
+
+    lex = {r["term"]: Decimal(r["valence"]) for r in rows(lexicon, "term", "valence")}
+    boost = {r["term"]: Decimal(r["weight"]) for r in rows(boosters, "term", "weight")}
+    neg = frozenset(r["term"] for r in rows(negators, "term"))
+    lem = {r["form"]: r["lemma"] for r in rows(lemmas, "form", "lemma")}
+    stop = frozenset(r["term"] for r in rows(stop_words, "term"))
     return Resources(lex, boost, neg, lem, stop)
 
 

@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonality.operators.numbering import number_rows
-
 SPLIT_SALT = "100:"
 FOLD_SALT = "fold:7:"
 SAMPLE_SALT = "42:"
 TRAIN_FRACTION = 0.7
 NUM_FOLDS = 3
-TOP_N_LIMIT = 100_000  # largest sample taken with a per-partition top-n
 
 
 def hash_bits(id_col: Column | str, salt: str) -> Column:
@@ -57,12 +54,18 @@ def fold_of(id_col: Column | str = "post_id", salt: str = FOLD_SALT, folds: int
 def sample_exact(df: DataFrame, n: int, id_col: str = "post_id", salt: str = SAMPLE_SALT) -> DataFrame:
     """Exactly min(n, rows) rows: the first by (hash bits of salt||id, id).
 
-    Up to :data:`TOP_N_LIMIT` rows the sort is a per-partition top-n and a
-    merge of at most n rows per partition; larger samples number the rows in
-    order with the distributed numbering and keep the first n.
+    Rows are counted by the first 16 hash bits.  Whole prefixes are taken until the
+    next would exceed n, and only the rows of that one are sorted.
     """
-    key = hash_bits(id_col, salt)
-    if n <= TOP_N_LIMIT:
-        return (df.withColumn("_h", key).orderBy("_h", id_col).limit(n).drop("_h"))
-    numbered, _ = number_rows(df.withColumn("_h", key), ["_h", id_col], out="_rn")
-    return numbered.where(F.col("_rn") <= n).drop("_h", "_rn")
+    prefix = F.coalesce(F.shiftright("_h", 16), F.lit(-1))
+    hashed = df.withColumn("_h", hash_bits(id_col, salt)).withColumn("_prefix", prefix)
+    taken, last = 0, None
+    for value, rows in sorted(hashed.groupBy("_prefix").count().collect()):
+        if taken + rows >= n:
+            last = value
+            break
+        taken += rows
+    if last is None:
+        return df
+    rest = hashed.where(F.col("_prefix") == last).orderBy("_h", id_col).limit(n - taken)
+    return hashed.where(F.col("_prefix") < last).unionByName(rest).drop("_h", "_prefix")

@@ -257,7 +257,8 @@ def _fold_scores(train: DataFrame, grid, folds: int, parallelism: int):
             val_part = train.where(F.col("fold") == f)
             featurizer = Pipeline(stages=[tm.label_indexer(), *tm.feature_stages()]).fit(fit_part)
             fit_feat = featurizer.transform(fit_part).select("label", "features").persist()
-            val_feat = featurizer.transform(val_part).select("label", "features").persist()
+            val_feat = (tm.score(featurizer, val_part).select(tm.label_of(featurizer).alias("label"), "features")
+                        .persist())
 
             def run(i, fit_feat=fit_feat, val_feat=val_feat):
                 reg, enet = grid[i]
@@ -296,10 +297,8 @@ def tune_and_train(spark: SparkSession, data_dir: str, folds: int = splits.NUM_F
     model = tm.fit_text_model(train, tm.ModelSettings(reg_param=reg, elastic_net_param=enet))
     tm.save_model(spark, model, work_path(spark, "tuned_model"),
                   load_resources(spark, data_dir, scoring=False))
-    labels = tm.labels_of(model)
     held = held_out_frame(spark, data_dir)
-    label_of = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("Category")) - 1
-    m = metrics.metrics_dict(predictions(model, held).withColumn("label", label_of.cast("double")))
+    m = metrics.metrics_dict(predictions(model, held).withColumn("label", tm.label_of(model)))
     rows = [(g[0], g[1], float(means[i]), i == best, float(m["accuracy"]), float(m["weighted_f1"]))
             for i, g in enumerate(GRID)]
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, mean_f1 double, "
@@ -314,10 +313,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     featurizer = Pipeline(stages=[tm.label_indexer(), *tm.feature_stages()]).fit(train)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
     nb_model = nb.fit(featurizer.transform(train))
-    labels = tm.labels_of(lr_model)
-    label_of = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("Category")) - 1
-    lr_scored = tm.score(lr_model, held).withColumn("label", label_of.cast("double"))
-    nb_scored = nb_model.transform(featurizer.transform(held))
+    lr_scored = tm.score(lr_model, held).withColumn("label", tm.label_of(lr_model))
+    nb_scored = nb_model.transform(tm.score(featurizer, held)).withColumn("label", tm.label_of(featurizer))
     rows = []
     for name, scored in (("logistic_regression", lr_scored), ("naive_bayes", nb_scored)):
         m = metrics.metrics_dict(scored)

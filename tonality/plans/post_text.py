@@ -308,7 +308,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     gathered in one place; ``rsd`` is the relative standard deviation.
     """
     corpus = corpus_with_lang(spark, data_dir)
-    return (corpus.select("lang", F.explode(text.split_tokens("tokens")).alias("term"))
+    return (corpus.select("lang", F.explode_outer(text.split_tokens("tokens")).alias("term"))
             .groupBy("lang").agg(F.approx_count_distinct("term", rsd).alias("approx_terms")))
 
 

@@ -9,14 +9,14 @@ it unnests tokens and joins them to the resource tables.
 
 from __future__ import annotations
 
-WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
-NON_WS = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
+WS = r"[\t-\r\x1c-\x20\x85\p{Zs}]"
+NON_WS = r"[^\t-\r\x1c-\x20\x85\p{Zs}]"
 
 
 def cleaned(expr: str) -> str:
     """SQL for clean_text of ``expr`` (null treated as empty)."""
     s = f"lower(coalesce({expr}, ''))"
-    s = f"regexp_replace({s}, 'http{NON_WS}*|www{NON_WS}*|@[\\p{{L}}\\p{{N}}_]+', '', 'g')"
+    s = f"regexp_replace({s}, 'http{NON_WS}+|www{NON_WS}+|@[\\p{{L}}\\p{{N}}_]+', '', 'g')"
     s = f"regexp_replace({s}, '\\p{{Nd}}', '', 'g')"
     s = f"regexp_replace({s}, '[^a-zA-Z\\t-\\r\\x1c-\\x20\\x85\\p{{Z}}]', '', 'g')"
     s = f"trim(regexp_replace({s}, '{WS}+', ' ', 'g'), ' ')"

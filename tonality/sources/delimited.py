@@ -52,23 +52,3 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
-
-
-def read_csv_strings(spark: SparkSession, path: str, expected_columns: int | None = None) -> DataFrame:
-    """Read headed CSV (comma, ``"`` quoting) with every column a string.
-
-    Quoted fields may hold commas, doubled quotes and line breaks; an empty
-    unquoted field is null and a quoted empty field is the empty string.  A
-    leading byte-order mark is not part of the first column name.  With
-    ``expected_columns`` set, records of any other field count are dropped.
-    """
-    reader = (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
-              .option("escape", '"').option("multiLine", "true").option("nullValue", "")
-              .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false").option("encoding", "UTF-8"))
-    if expected_columns is None:
-        return reader.csv(path)
-    header = reader.csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    return (reader.schema(schema).option("mode", "DROPMALFORMED")
-            .option("enforceSchema", "false").csv(path))

@@ -39,10 +39,16 @@ RAW_POST_COLUMNS = ["post_id", "author", "posted_at", "fetched_at", "lang", "con
                     "reply_to", "like_count", "repost_count", "hashtags"]
 
 
+SCHEMAS = {RAW_POSTS: (
+    "post_id bigint, author string, posted_at timestamp_ntz, fetched_at timestamp_ntz, lang string, content string, "
+    "reply_to bigint, like_count bigint, repost_count bigint, hashtags array<string>")}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one named table from a data folder, with its declared schema where there is one."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))

@@ -50,8 +50,9 @@ def number_lines(batch: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame
 
     A file is read whole by one task in record order, so the generated id
     follows the file; the window is per file and holds one file's records.
+    Arriving files are small, so one task reads a batch and nothing is shuffled.
     """
-    with_id = batch.withColumn("_mid", F.monotonically_increasing_id())
+    with_id = batch.coalesce(1).withColumn("_mid", F.monotonically_increasing_id())
     w = Window.partitionBy("_file").orderBy("_mid")
     return (with_id
             .withColumn("file_seq", F.regexp_extract("_file", pattern, 1).cast("long"))
@@ -61,8 +62,7 @@ def number_lines(batch: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame
 
 def prepare(batch: DataFrame, res: Resources) -> DataFrame:
     """Words rebuilt from rawData (null text gives an empty list); one row per line."""
-    return (batch.select("file_seq", "line_no", prepared_words(F.col("rawData"), res).alias("words"))
-            .dropDuplicates(["file_seq", "line_no"]))
+    return batch.select("file_seq", "line_no", prepared_words(F.col("rawData"), res).alias("words"))
 
 
 @dataclass
@@ -87,12 +87,8 @@ class ScoringRun:
         """Prepare, score and write one micro-batch, timing the executed work."""
         spark = batch.sparkSession
         start = time.perf_counter()
-        lines = number_lines(batch)
-        prepared = prepare(lines, self.resources).persist()
-        rows = prepared.count()
-        size = self.batch_size
-        if size is None:
-            size = lines.agg(F.max("line_no")).first()[0] or 0
+        prepared = prepare(number_lines(batch), self.resources).persist()
+        rows, longest = prepared.agg(F.count("*"), F.max("line_no")).first()
         prepared_at = time.perf_counter()
         scored = (tm.score(self.model, prepared)
                   .withColumn("predicted_category", tm.predicted_category(self.model))
@@ -107,7 +103,7 @@ class ScoringRun:
          .withColumn("total_latency_ms", F.lit(total_ms))
          .write.mode("overwrite").parquet(f"{self.predictions_path}/batch_id={batch_id}"))
         metrics = spark.createDataFrame(
-            [(self.run_id, int(size), int(rows), prep_ms, pred_ms, total_ms)],
+            [(self.run_id, int(self.batch_size or longest or 0), int(rows), prep_ms, pred_ms, total_ms)],
             "run_id string, batch_size bigint, rows_in_batch bigint, preprocessing_latency_ms double, "
             "prediction_latency_ms double, total_latency_ms double")
         metrics.write.mode("overwrite").parquet(f"{self.metrics_path}/batch_id={batch_id}")
@@ -133,9 +129,12 @@ class ScoringRun:
             "run_id", F.col("batch_id").cast("long"), "batch_size", "rows_in_batch", *LATENCY_COLUMNS)
 
 
-def run_to_completion(query) -> None:
-    """Wait for an ``availableNow`` query to drain its backlog and stop."""
-    query.awaitTermination()
+def run_to_completion(query, seconds: float | None = None) -> None:
+    """Wait for a query to end by itself, or stop it after ``seconds``."""
+    if seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(seconds):
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
 
