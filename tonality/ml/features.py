@@ -13,6 +13,8 @@ driver, which is the size of the model itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
@@ -24,14 +26,21 @@ VOCAB_SIZE = 30000
 MIN_DF = 5
 
 
+def term_hits(df: DataFrame, words: str = "words", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per word of each row: ``keep``, ``term``, and ``first``, which is 1 once per row and term.
+
+    Words are sorted within their row, so that equal ones are neighbours and a
+    long text costs little more a word than a short one.
+    """
+    ordered = df.select(*keep, F.array_sort(words).alias("_ordered"))
+    flagged = F.transform("_ordered", lambda t, i: F.struct(
+        t.alias("term"), F.when(t == F.get("_ordered", i - 1), 0).otherwise(1).alias("first")))
+    return ordered.select(*keep, F.explode(flagged).alias("_hit")).select(*keep, "_hit.term", "_hit.first")
+
+
 def term_statistics(df: DataFrame, words: str = "words") -> DataFrame:
     """Per term: ``total`` occurrences and ``df`` (rows containing it), repeats kept."""
-    w = F.col(words)
-    flagged = F.transform(w, lambda t, i: F.struct(
-        t.alias("term"), (F.array_position(w, t) == i + 1).cast("long").alias("first")))
-    return (df.select(F.explode(flagged).alias("h"))
-            .groupBy(F.col("h.term").alias("term"))
-            .agg(F.count(F.lit(1)).alias("total"), F.sum("h.first").alias("df")))
+    return term_hits(df, words).groupBy("term").agg(F.count(F.lit(1)).alias("total"), F.sum("first").alias("df"))
 
 
 def ranked_terms(df: DataFrame, words: str, vocab_size: int, min_df: int) -> list:

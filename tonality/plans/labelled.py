@@ -199,9 +199,14 @@ def numbered_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return numbering.number_rows(labelled(spark, data_dir), ["post_id"])
 
 
+def numbered_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """post_id and row_num of all labelled rows, and n; only the id is shuffled."""
+    return numbering.number_rows(labelled(spark, data_dir).select("post_id"), ["post_id"])
+
+
 def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id and its 1-based position in post_id order."""
-    numbered, _ = numbered_rows(spark, data_dir)
+    numbered, _ = numbered_ids(spark, data_dir)
     return numbered.select("post_id", "row_num")
 
 
@@ -222,7 +227,7 @@ WHERE row_num BETWEEN 1001 AND 2000
 
 def shard_ranges(spark: SparkSession, data_dir: str, k: int = SHARDS) -> DataFrame:
     """Contiguous shards: 1..k-1 hold n div k rows, the last the rest."""
-    numbered, n = numbered_rows(spark, data_dir)
+    numbered, n = numbered_ids(spark, data_dir)
     return numbered.select("post_id", "row_num", numbering.shard_of(F.col("row_num"), n, k).alias("shard"))
 
 
@@ -236,7 +241,7 @@ FROM r
 
 def shard_balanced(spark: SparkSession, data_dir: str, k: int = SHARDS) -> DataFrame:
     """Balanced chunks: the first n mod k chunks get one extra row."""
-    numbered, n = numbered_rows(spark, data_dir)
+    numbered, n = numbered_ids(spark, data_dir)
     return numbered.select("post_id", "row_num",
                            numbering.balanced_chunk_of(F.col("row_num"), n, k).alias("chunk"))
 

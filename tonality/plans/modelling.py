@@ -22,7 +22,7 @@ from tonality.functions import sentiment, text
 from tonality.ml import features, metrics
 from tonality.ml import text_model as tm
 from tonality.operators import numbering, posts, splits
-from tonality.operators.resources import load_resources
+from tonality.operators.resources import Resources, load_resources
 from tonality.plans import labelled as lb
 from tonality.plans.post_text import prepared_words
 from tonality.session import work_path
@@ -30,7 +30,7 @@ from tonality.sources import delimited, tables
 
 GRID = [(0.01, 0.0), (0.01, 0.5), (0.01, 1.0), (0.1, 0.0), (0.1, 0.5), (0.1, 1.0)]
 
-_saved_models: dict[tuple[int, str], str] = {}
+_saved_models: dict[tuple[str, str], str] = {}
 
 
 def with_words(df: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, st
 
     Fitted once per session and data folder; later calls load the saved copy.
     """
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     path = _saved_models.get(key)
     if path is None:
         path = work_path(spark, "text_model")
@@ -81,17 +81,17 @@ _vocab AS (
 VOCABULARY_SQL = f"WITH {_TRAIN_WORDS_CTE.strip()} SELECT term, idx, total, df FROM _vocab"
 
 
-def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (post_id, vocabulary term): occurrences in the row's words.
-
-    The vocabulary is bounded by its size cap, so joining it is a broadcast
-    of a known-size table; counting is a hash aggregation on (post_id, term).
-    """
-    vocab = vocabulary(spark, data_dir).select("term")
-    rows = with_words(lb.complete_rows(spark, data_dir)).dropDuplicates(["post_id"])
+def _counts_of(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    # The vocabulary has a size cap, so it can be broadcast; its other columns are kept.
+    rows = with_words(lb.complete_rows(spark, data_dir).select("post_id", "tokens").distinct())
     return (rows.select("post_id", F.explode("words").alias("term"))
-            .join(F.broadcast(vocab), "term")
-            .groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+            .join(F.broadcast(terms), "term")
+            .groupBy("post_id", *terms.columns).agg(F.count(F.lit(1)).alias("tf")))
+
+
+def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (post_id, vocabulary term): occurrences in the row's words."""
+    return _counts_of(spark, data_dir, vocabulary(spark, data_dir).select("term"))
 
 
 TERM_COUNTS_SQL = f"""
@@ -119,9 +119,8 @@ FROM _vocab
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf x idf per (post_id, term), no length normalisation."""
-    weights = idf_weights(spark, data_dir)
-    return (term_counts(spark, data_dir).join(F.broadcast(weights), "term")
-            .select("post_id", "term", (F.col("tf") * F.col("idf")).alias("weight")).distinct())
+    counts = _counts_of(spark, data_dir, idf_weights(spark, data_dir))
+    return counts.select("post_id", "term", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 TFIDF_SQL = f"""
@@ -187,26 +186,54 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def misleading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms in wrongly scored held-out rows, by how far they speak for the wrong class.
+
+    ``pull`` adds up occurrences * idf * (coefficient of the predicted class less
+    that of the true one); ``rows`` counts the rows with the term.
+    """
+    model, _ = trained_model(spark, data_dir)
+    _, vectorizer, idf, regression = model.stages
+    # One row per vocabulary term, which has a size cap.
+    weights = spark.createDataFrame(
+        [(term, [float(c * weight) for c in by_class]) for term, weight, by_class in
+         zip(vectorizer.vocabulary, idf.idf.toArray(), regression.coefficientMatrix.toArray().T)],
+        "term string, weights array<double>")
+    wrong = held_out_predictions(spark, data_dir).where("label >= 0 and label <> prediction")
+    hits = features.term_hits(wrong, "words", ["Category", "predicted_category", "label", "prediction"])
+    pull = F.get("weights", F.col("prediction").cast("int")) - F.get("weights", F.col("label").cast("int"))
+    return (hits.join(F.broadcast(weights), "term").groupBy("Category", "predicted_category", "term")
+            .agg(F.sum("first").alias("rows"), F.sum(pull).alias("pull")))
+
+
 def train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the train side, export the held-out rows, evaluate them, save the model."""
     out_dir = out_dir or work_path(spark, "train_evaluate")
-    complete = lb.complete_rows(spark, data_dir)
+    found = train_and_test(spark, lb.complete_rows(spark, data_dir), out_dir,
+                           load_resources(spark, data_dir, scoring=False))
+    schema = ("train_rows bigint, test_rows bigint, majority_share double, accuracy double, "
+              "weighted_precision double, weighted_recall double, weighted_f1 double")
+    return spark.createDataFrame([found], schema)
+
+
+def train_and_test(spark: SparkSession, complete: DataFrame, out_dir: str, resources: Resources) -> dict:
+    """Split labelled rows, fit and save a model on one side and measure it on the other.
+
+    Held-out rows are written to ``out_dir`` and read back before they are scored.
+    """
     train = with_words(splits.train_rows(complete))
     held = splits.test_rows(complete)
     delimited.write_delimited(held, f"{out_dir}/held_out", sep="\t")
     model = tm.fit_text_model(train)
-    tm.save_model(spark, model, out_dir, load_resources(spark, data_dir, scoring=False))
+    tm.save_model(spark, model, out_dir, resources)
     exported = with_words(delimited.read_delimited(spark, f"{out_dir}/held_out", tables.LABELLED_SCHEMA))
     labels = tm.labels_of(model)
     label_of = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("Category")) - 1
     scored = predictions(model, exported).withColumn("label", label_of.cast("double"))
     m = metrics.metrics_dict(scored)
     shares = exported.groupBy("Category").count().agg(F.sum("count").alias("n"), F.max("count").alias("top")).first()
-    row = (train.count(), shares["n"] or 0, (shares["top"] or 0) / shares["n"] if shares["n"] else None,
-           m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"])
-    return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, majority_share double, "
-                                        "accuracy double, weighted_precision double, weighted_recall double, "
-                                        "weighted_f1 double")
+    return {"train_rows": train.count(), "test_rows": shares["n"] or 0,
+            "majority_share": shares["top"] / shares["n"] if shares["n"] else None, **m}
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,16 +401,20 @@ def shard_test_set(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             .select(*lb.COLUMNS, F.col("shard").cast("int").alias("shard")))
 
 
+def numbered_sample(rows: DataFrame, n: int) -> DataFrame:
+    """A seeded sample of min(n, rows) rows, numbered from 1 in ``_rn`` in the order it was drawn."""
+    # The sample holds at most n rows, so one ordered window over it is bounded.
+    order = Window.orderBy(splits.hash_bits("post_id", splits.SAMPLE_SALT), "post_id")
+    return splits.sample_exact(rows, n, salt=splits.SAMPLE_SALT).withColumn("_rn", F.row_number().over(order))
+
+
 def make_stream_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        n: int = 10000, k: int = lb.SHARDS) -> DataFrame:
     """Seeded sample of n held-out rows split into k balanced chunks, one TSV file each."""
     out_dir = out_dir or work_path(spark, "stream_chunks")
     held = lb.held_out_rows(spark, data_dir)
-    sample = splits.sample_exact(held, n, salt=splits.SAMPLE_SALT)
-    # The sample holds at most n rows, so one ordered window over it is bounded.
-    order = Window.orderBy(splits.hash_bits("post_id", splits.SAMPLE_SALT), "post_id")
-    numbered = sample.withColumn("_rn", F.row_number().over(order))
-    m = sample.count()
+    numbered = numbered_sample(held, n)
+    m = numbered.count()
     chunked = numbered.select(*lb.COLUMNS, numbering.balanced_chunk_of(F.col("_rn"), m, k).alias("chunk"))
     delimited.write_delimited(chunked.repartition(k, "chunk"), out_dir, sep="\t", partition_by=["chunk"])
     return (delimited.read_delimited(spark, out_dir, tables.LABELLED_SCHEMA)

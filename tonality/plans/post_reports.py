@@ -21,9 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonality.functions import sentiment, text
+from tonality.ml import features
 from tonality.operators import posts
+from tonality.operators.components import connected_components
 from tonality.operators.resources import load_resources
 from tonality.plans import sql_text
+from tonality.plans.post_text import prepared_words
+from tonality.session import work_path
 from tonality.sources import tables
 
 
@@ -245,22 +249,17 @@ FROM v GROUP BY post_id HAVING sum(n) >= 2
 def lexicon_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lexicon term: occurrences in cleaned posts and posts containing it.
 
-    Each post counts once (latest fetch).  Tokens are counted only for lexicon
-    terms, inside the projection, so the shuffle carries one row per term
-    hit, not per token.
+    Each post counts once (latest fetch).  Other tokens are dropped within
+    their row, and hits are added up before the shuffle.
     """
     res = load_resources(spark, data_dir, preparation=False)
     terms = sorted(res.lexicon)
     raw = posts.spread_for_cpu(tables.read_table(spark, data_dir, tables.RAW_POSTS)
                                .select("post_id", "fetched_at", "content"))
     latest = posts.latest_per_key(raw, "post_id", "fetched_at", ["fetched_at", "content"])
-    hit_terms = F.filter(text.tokenize(text.clean_text("content")), lambda t: t.isin(terms))
-    # One row per hit, flagged when it is the term's first hit in its post.
-    flagged = F.transform(hit_terms, lambda t, i: F.struct(
-        t.alias("term"), (F.array_position(hit_terms, t) == i + 1).cast("int").alias("first")))
-    counts = (latest.select(F.explode(flagged).alias("h"))
-              .groupBy(F.col("h.term").alias("term"))
-              .agg(F.count(F.lit(1)).alias("occurrences"), F.sum("h.first").alias("posts")))
+    hits = latest.select(F.filter(text.tokenize(text.clean_text("content")), lambda t: t.isin(terms)).alias("hits"))
+    counts = features.term_statistics(hits, "hits").select(
+        "term", F.col("total").alias("occurrences"), F.col("df").alias("posts"))
     lexicon = tables.read_table(spark, data_dir, tables.LEXICON).select("term", "valence")
     return (lexicon.join(counts, "term", "left")
             .select("term", "valence",
@@ -279,3 +278,61 @@ _cnt AS (SELECT t AS term, count(*) AS occurrences, count(DISTINCT post_id) AS p
 SELECT l.term, l.valence, coalesce(c.occurrences, 0) AS occurrences, coalesce(c.posts, 0) AS posts
 FROM lexicon l LEFT JOIN _cnt c ON c.term = l.term
 """
+
+
+def copied_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that at least two authors posted, compared by their lemma tokens.
+
+    Each post counts once (latest fetch); posts without tokens are left out.
+    Case, links, mentions, digits, punctuation and stop words make no
+    difference, word order does.  A text posted very often is added up by
+    author before it is shuffled.
+    """
+    res = load_resources(spark, data_dir, scoring=False)
+    raw = tables.read_table(spark, data_dir, tables.RAW_POSTS).select(
+        "post_id", "fetched_at", "author", "posted_at",
+        text.join_tokens(prepared_words(F.col("content"), res)).alias("tokens"))
+    latest = posts.latest_per_key(raw, "post_id", "fetched_at", ["author", "posted_at", "tokens"])
+    by_author = latest.where("tokens <> ''").groupBy("tokens", "author").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("posted_at").alias("first"), F.max("posted_at").alias("last"))
+    return (by_author.groupBy("tokens").agg(
+        F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("authors"),
+        F.min("first").alias("first_posted_at"), F.max("last").alias("last_posted_at"))
+        .where(F.col("authors") >= 2))
+
+
+COPIED_TEXTS_SQL = f"""
+WITH {sql_text.RES_CTE.strip()},
+_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS _rn
+    FROM raw_posts) WHERE _rn = 1
+),
+_t AS (SELECT author, posted_at, array_to_string(
+         {sql_text.lemmatized(sql_text.stop_filtered(sql_text.tokens_of(sql_text.cleaned('content'))))}, ' ') AS tokens
+       FROM _latest, _res)
+SELECT tokens, count(*) AS posts, count(DISTINCT author) AS authors,
+       min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at
+FROM _t WHERE tokens <> '' GROUP BY tokens HAVING count(DISTINCT author) >= 2
+"""
+
+
+def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, authors and mood of every reply thread, named by its least post_id.
+
+    Posts are linked to the post they reply to, which may be missing from the
+    table.  Threads are the connected groups, however long their chains and
+    whether or not they loop.  A post without links is a thread of its own.
+    """
+    path = work_path(spark, "thread_posts")
+    latest_scored_posts(spark, data_dir, ["author", "reply_to"]).write.parquet(path)
+    scored = spark.read.parquet(path)
+    threads = connected_components(scored, "post_id", "reply_to").withColumnRenamed("node", "post_id")
+    thread = F.coalesce("component", "post_id").alias("thread")
+    # Authors are counted in two steps, so a long thread isn't gathered in one task.
+    by_author = (scored.join(threads, "post_id", "left").groupBy(thread, "author").agg(
+        F.min("post_id").alias("least"), F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("Category") == "Negative").alias("negative"), F.sum("score").alias("score")))
+    return by_author.groupBy("thread").agg(
+        F.min("least").alias("thread_id"), F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("authors"),
+        F.sum("negative").alias("negative"), (F.sum("score") / F.sum("posts")).alias("mean_score")).drop("thread")

@@ -116,13 +116,12 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct rows by (post_id, fetched_at), text untruncated.
 
-    Copies share (post_id, fetched_at), so the per-partition top-n of the
-    sort already sees distinct keys once the copies are removed; the top-n
-    keeps ``n`` rows per partition, never the whole table.
+    The first ``n`` keys are found without their text, which is then fetched
+    for those keys alone.
     """
-    raw = tables.read_table(spark, data_dir, tables.RAW_POSTS)
-    return (posts.dedupe_rows(raw).select("post_id", "fetched_at", "content")
-            .orderBy("post_id", "fetched_at").limit(n))
+    raw = tables.read_table(spark, data_dir, tables.RAW_POSTS).select(*KEY, "content")
+    first = raw.select(*KEY).distinct().orderBy(*KEY).limit(n)
+    return raw.join(F.broadcast(first), KEY, "left_semi").distinct().orderBy(*KEY)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,12 +265,13 @@ corpus AS (
 
 
 def corpus_with_lang(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct labelled rows, each with its raw row's normalised language."""
-    res = load_resources(spark, data_dir)
-    raw = posts.dedupe_rows(tables.read_table(spark, data_dir, tables.RAW_POSTS))
-    labelled = label_posts(raw.select("post_id", "content", "lang"), res)
-    return (labelled.select(*tables.LABELLED_COLUMNS, text.normalise_lang("lang").alias("lang"))
-            .distinct())
+    """Distinct labelled rows, each with its raw row's normalised language.
+
+    Labels depend on the text alone, so rows are made distinct before they are labelled.
+    """
+    raw = tables.read_table(spark, data_dir, tables.RAW_POSTS).select(
+        "post_id", text.fill_missing("content").alias("content"), text.normalise_lang("lang").alias("lang"))
+    return label_posts(raw.distinct(), load_resources(spark, data_dir)).select(*tables.LABELLED_COLUMNS, "lang")
 
 
 def lang_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,9 +322,9 @@ def top_terms_by_category(spark: SparkSession, data_dir: str, k: int = 20,
     in a single task, and the result is exact because every global top-k
     term is in its bucket's top-k.
     """
-    res = load_resources(spark, data_dir)
-    raw = posts.dedupe_rows(tables.read_table(spark, data_dir, tables.RAW_POSTS))
-    corpus = label_posts(raw.select("post_id", "content"), res).select(*tables.LABELLED_COLUMNS).distinct()
+    raw = tables.read_table(spark, data_dir, tables.RAW_POSTS).select(
+        "post_id", text.fill_missing("content").alias("content"))
+    corpus = label_posts(raw.distinct(), load_resources(spark, data_dir))
     counts = (corpus.select("Category", F.explode(text.split_tokens("tokens")).alias("term"))
               .groupBy("Category", "term").agg(F.count(F.lit(1)).alias("occurrences")))
     order = [F.desc("occurrences"), F.asc("term")]

@@ -11,12 +11,13 @@ Restart safety: the query keeps its progress in a checkpoint, and each
 micro-batch writes its rows to an output partition named by its batch id with
 overwrite semantics, so a batch that is re-run after a failure replaces its
 own output instead of appending a second copy.  One metrics row per batch is
-written the same way.
+written the same way, after the batch's rows.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -74,6 +75,7 @@ class ScoringRun:
     out_dir: str
     run_id: str
     batch_size: int | None = None
+    file_pattern: str = FILE_SEQ_PATTERN
 
     @property
     def predictions_path(self) -> str:
@@ -84,31 +86,29 @@ class ScoringRun:
         return f"{self.out_dir}/metrics"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Prepare, score and write one micro-batch, timing the executed work."""
-        spark = batch.sparkSession
+        """Prepare, score and write one micro-batch, timing the executed work.
+
+        Prediction is timed until its rows are stored.
+        """
         start = time.perf_counter()
-        prepared = prepare(number_lines(batch), self.resources).persist()
+        prepared = prepare(number_lines(batch, self.file_pattern), self.resources).persist()
         rows, longest = prepared.agg(F.count("*"), F.max("line_no")).first()
         prepared_at = time.perf_counter()
-        scored = (tm.score(self.model, prepared)
-                  .withColumn("predicted_category", tm.predicted_category(self.model))
-                  .select(*PREDICTION_COLUMNS).persist())
-        scored.count()
+        (tm.score(self.model, prepared)
+         .withColumn("predicted_category", tm.predicted_category(self.model))
+         .select(*PREDICTION_COLUMNS)
+         .write.mode("overwrite").parquet(f"{self.predictions_path}/batch_id={batch_id}"))
         scored_at = time.perf_counter()
         prep_ms = round((prepared_at - start) * 1000, 3)
         pred_ms = round((scored_at - prepared_at) * 1000, 3)
         total_ms = round(prep_ms + pred_ms, 3)
-        (scored.withColumn("preprocessing_latency_ms", F.lit(prep_ms))
-         .withColumn("prediction_latency_ms", F.lit(pred_ms))
-         .withColumn("total_latency_ms", F.lit(total_ms))
-         .write.mode("overwrite").parquet(f"{self.predictions_path}/batch_id={batch_id}"))
-        metrics = spark.createDataFrame(
-            [(self.run_id, int(self.batch_size or longest or 0), int(rows), prep_ms, pred_ms, total_ms)],
-            "run_id string, batch_size bigint, rows_in_batch bigint, preprocessing_latency_ms double, "
-            "prediction_latency_ms double, total_latency_ms double")
+        metrics = batch.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.run_id).alias("run_id"),
+            F.lit(self.batch_size or longest or 0).cast("long").alias("batch_size"),
+            F.lit(rows).cast("long").alias("rows_in_batch"),
+            *[F.lit(ms).alias(c) for c, ms in zip(LATENCY_COLUMNS, (prep_ms, pred_ms, total_ms))])
         metrics.write.mode("overwrite").parquet(f"{self.metrics_path}/batch_id={batch_id}")
         prepared.unpersist()
-        scored.unpersist()
 
     def start(self, spark: SparkSession, in_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
               available_now: bool = True):
@@ -120,9 +120,12 @@ class ScoringRun:
         return writer.start()
 
     def predictions(self, spark: SparkSession) -> DataFrame:
-        cols = PREDICTION_COLUMNS + ["batch_id"] + LATENCY_COLUMNS
-        return spark.read.parquet(self.predictions_path).select(
-            *[F.col(c).cast("long") if c == "batch_id" else F.col(c) for c in cols])
+        """Scored rows of finished batches, with their batch's id and latencies."""
+        return self._finished(spark).select(*PREDICTION_COLUMNS, "batch_id", *LATENCY_COLUMNS)
+
+    def _finished(self, spark: SparkSession) -> DataFrame:
+        scored = spark.read.parquet(self.predictions_path).withColumn("batch_id", F.col("batch_id").cast("long"))
+        return scored.join(self.metrics(spark), "batch_id")
 
     def metrics(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.metrics_path).select(
@@ -139,6 +142,37 @@ def run_to_completion(query, seconds: float | None = None) -> None:
         raise query.exception()
 
 
+def score_in_sessions(spark: SparkSession, model: PipelineModel, resources: Resources, in_dir: str, out_dir: str,
+                      checkpoint: str, seconds: float = 600) -> DataFrame:
+    """Score a folder's files in sessions of at most ``seconds``; say which session scored each row.
+
+    A session that runs out of time is stopped, even within a file; the next one
+    scores that file again as a whole and replaces what was written of it.
+    Sessions follow each other until one of them finds no more files.  A limit
+    too short for a single file raises ``TimeoutError``.
+    """
+    session, drained = 0, False
+    while not drained:
+        session += 1
+        run = ScoringRun(model, resources, out_dir, run_id=str(session))
+        query = run.start(spark, in_dir, checkpoint)
+        drained = query.awaitTermination(seconds)
+        if not drained:
+            query.stop()
+            if not query.recentProgress:
+                raise TimeoutError(f"no file was scored within {seconds} seconds")
+    return run._finished(spark).select("file_seq", "line_no", "predicted_category",
+                                       F.col("run_id").cast("int").alias("session_no"))
+
+
+def process_files(spark: SparkSession, in_dir: str, checkpoint: str, process: Callable[[DataFrame, int], None],
+                  max_files_per_trigger: int = 1) -> None:
+    """Call ``process(batch, batch_id)`` on the folder's new files, a few at a time, until none is left."""
+    run_to_completion(post_file_stream(spark, in_dir, max_files_per_trigger).writeStream
+                      .foreachBatch(process).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
+
+
 def scan_batches(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
     """Read the folder as a stream and store each batch's numbered lines by batch id.
@@ -150,10 +184,7 @@ def scan_batches(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str
         (number_lines(batch).drop("_file").dropDuplicates(["file_seq", "line_no"])
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
 
-    query = (post_file_stream(spark, in_dir, max_files_per_trigger).writeStream
-             .foreachBatch(store).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_completion(query)
+    process_files(spark, in_dir, checkpoint, store, max_files_per_trigger)
     return spark.read.parquet(out_dir).select(
         "file_seq", "line_no", "rawData", "tokens", "sentiment", "Category",
         F.col("batch_id").cast("long"))
@@ -174,10 +205,7 @@ def drain_folder(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
         seen.append(batch_id)
 
-    query = (post_file_stream(spark, in_dir, max_files_per_trigger).writeStream
-             .foreachBatch(summarise).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_completion(query)
+    process_files(spark, in_dir, checkpoint, summarise, max_files_per_trigger)
     schema = "batch_id bigint, file_seq bigint, rows bigint"
     if not seen:
         return spark.createDataFrame([], schema)
