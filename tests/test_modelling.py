@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import oracle
-from tonality.ml import metrics
+from tonality.ml import features, metrics
 from tonality.plans import modelling as md
+from tonality.plans import retraining
 
 CASES = [
     (md.vocabulary, md.VOCABULARY_SQL),
@@ -78,3 +79,44 @@ def test_predictions_follow_coefficients(spark, medium_dir):
         e = [math.exp(x - mx) for x in z]
         probs = [x / sum(e) for x in e]
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(probs, r.p))
+
+
+def test_term_hits_flag_each_term_once_a_row(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["b"]), (3, [])], "id int, words array<string>")
+    found = {r.term: (r.total, r.df) for r in features.term_statistics(rows).collect()}
+    assert found == {"a": (1, 1), "b": (3, 2)}
+
+
+def test_misleading_terms_explain_each_wrong_class(spark, medium_dir):
+    model, _ = md.trained_model(spark, medium_dir)
+    vocabulary, idf, regression = model.stages[1].vocabulary, model.stages[2].idf, model.stages[3].coefficientMatrix
+    column, labels = {t: i for i, t in enumerate(vocabulary)}, model.stages[0].labelsArray[0]
+    expected = {}
+    wrong = md.held_out_predictions(spark, medium_dir).where("label <> prediction and label >= 0").collect()
+    for row in wrong:
+        for term in set(row.words) & set(column):
+            j = column[term]
+            pull = row.words.count(term) * idf[j] * (
+                regression[int(row.prediction), j] - regression[int(row.label), j])
+            rows, total = expected.get((labels[int(row.label)], row.predicted_category, term), (0, 0.0))
+            expected[(labels[int(row.label)], row.predicted_category, term)] = (rows + 1, total + pull)
+    found = {(r.Category, r.predicted_category, r.term): (r.rows, r.pull)
+             for r in md.misleading_terms(spark, medium_dir).collect()}
+    assert found.keys() == expected.keys()
+    for key, (rows, pull) in expected.items():
+        assert found[key] == (rows, pytest.approx(pull, abs=1e-9))
+
+
+def test_refreshed_model_is_kept_only_when_better(spark, medium_dir, tmp_path):
+    found = {r.model: r for r in retraining.refresh_model(spark, medium_dir, str(tmp_path)).collect()}
+    current, refreshed = found["current"], found["refreshed"]
+    assert refreshed.train_rows > current.train_rows == md.training_frame(spark, medium_dir).count()
+    assert refreshed.kept == (refreshed.weighted_f1 > current.weighted_f1) and current.kept != refreshed.kept
+    assert (tmp_path / "model").exists()
+
+
+def test_raw_posts_to_model(spark, medium_dir, tmp_path):
+    found = retraining.raw_to_model(spark, medium_dir, str(tmp_path)).first()
+    assert found.train_rows + found.test_rows == found.corpus_rows >= found.posts > 0
+    assert found.accuracy > found.majority_share
+    assert all((tmp_path / part).exists() for part in ("exports/quarantine", "corpus", "held_out", "model"))

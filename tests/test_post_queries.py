@@ -36,6 +36,7 @@ CASES = [
     (pr.late_posts, pr.LATE_POSTS_SQL),
     (pr.duplicate_posts, pr.DUPLICATE_POSTS_SQL),
     (pr.lexicon_hit_counts, pr.LEXICON_HIT_COUNTS_SQL),
+    (pr.copied_texts, pr.COPIED_TEXTS_SQL),
 ]
 
 
@@ -44,3 +45,31 @@ CASES = [
 def test_matches_duckdb(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     oracle.check(job(spark, data_dir), sql, data_dir)
+
+
+def test_threads_match_a_walk_over_the_links(spark, small_dir):
+    latest = {}
+    for post in pr.latest_scored_posts(spark, small_dir, ["author", "reply_to"]).collect():
+        latest[post.post_id] = post
+    neighbours = {}
+    for post in latest.values():
+        neighbours.setdefault(post.post_id, set())
+        if post.reply_to is not None:
+            neighbours[post.post_id].add(post.reply_to)
+            neighbours.setdefault(post.reply_to, set()).add(post.post_id)
+    expected, seen = {}, set()
+    for start in latest:
+        if start in seen:
+            continue
+        thread, waiting = {start}, [start]
+        while waiting:
+            new = neighbours[waiting.pop()] - thread
+            thread |= new
+            waiting.extend(new)
+        seen |= thread
+        members = [latest[i] for i in thread if i in latest]
+        expected[min(m.post_id for m in members)] = (
+            len(members), len({m.author for m in members}), sum(m.Category == "Negative" for m in members),
+            pytest.approx(sum(m.score for m in members) / len(members)))
+    found = {r.thread_id: tuple(r)[1:] for r in pr.thread_sentiment(spark, small_dir).collect()}
+    assert found == expected

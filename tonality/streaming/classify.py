@@ -19,9 +19,10 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonality.ml import text_model as tm
@@ -61,9 +62,13 @@ def number_lines(batch: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame
             .drop("_mid"))
 
 
-def prepare(batch: DataFrame, res: Resources) -> DataFrame:
-    """Words rebuilt from rawData (null text gives an empty list); one row per line."""
-    return batch.select("file_seq", "line_no", prepared_words(F.col("rawData"), res).alias("words"))
+def words_of(resources: Resources) -> Column:
+    """Words rebuilt from rawData; null text gives an empty list.
+
+    The word lists become literals of the expression, so it is built once for a
+    stream and not for every batch.
+    """
+    return prepared_words(F.col("rawData"), resources).alias("words")
 
 
 @dataclass
@@ -77,6 +82,10 @@ class ScoringRun:
     batch_size: int | None = None
     file_pattern: str = FILE_SEQ_PATTERN
 
+    @cached_property
+    def words(self) -> Column:
+        return words_of(self.resources)
+
     @property
     def predictions_path(self) -> str:
         return f"{self.out_dir}/predictions"
@@ -91,7 +100,7 @@ class ScoringRun:
         Prediction is timed until its rows are stored.
         """
         start = time.perf_counter()
-        prepared = prepare(number_lines(batch, self.file_pattern), self.resources).persist()
+        prepared = number_lines(batch, self.file_pattern).select("file_seq", "line_no", self.words).persist()
         rows, longest = prepared.agg(F.count("*"), F.max("line_no")).first()
         prepared_at = time.perf_counter()
         (tm.score(self.model, prepared)
