@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizerModel
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tests import oracle
 from tonality.ml import features, metrics
+from tonality.ml import text_model as tm
+from tonality.operators import splits
 from tonality.plans import modelling as md
 from tonality.plans import retraining
+from tonality.sources import tables
 
 CASES = [
     (md.vocabulary, md.VOCABULARY_SQL),
@@ -120,3 +125,66 @@ def test_raw_posts_to_model(spark, medium_dir, tmp_path):
     assert found.train_rows + found.test_rows == found.corpus_rows >= found.posts > 0
     assert found.accuracy > found.majority_share
     assert all((tmp_path / part).exists() for part in ("exports/quarantine", "corpus", "held_out", "model"))
+
+
+@pytest.fixture(scope="module")
+def rare_labels_dir(spark, small_dir, tmp_path_factory):
+    # The small tables with twenty made-up posts, each the only one of its category.
+    folder = tmp_path_factory.mktemp("rare-labels")
+    for name in os.listdir(small_dir):
+        if name != "labelled_posts.parquet":
+            os.symlink(f"{small_dir}/{name}", folder / name)
+    posts = tables.read_table(spark, small_dir, tables.LABELLED_POSTS)
+    rare = spark.createDataFrame([(-n, "a day", "day", 0.0, f"made-up {n}") for n in range(1, 21)], posts.schema)
+    posts.union(rare).write.parquet(f"{folder}/labelled_posts.parquet")
+    return str(folder)
+
+
+def weighted_f1(pairs):
+    true, found, right = (Counter(t for t, _ in pairs), Counter(p for _, p in pairs),
+                          Counter(t for t, p in pairs if t == p))
+    return sum(n * 2 * right[label] / (n + found[label]) for label, n in true.items()) / len(pairs)
+
+
+def test_tuning_scores_each_fold_with_a_model_of_the_others(spark, rare_labels_dir):
+    validated = md.cross_validate(spark, rare_labels_dir).collect()
+    assert sorted((r.setting_no, r.fold) for r in validated) == [(i, f) for i in range(6) for f in range(3)]
+    reg, elastic = md.GRID[3]
+    rows = md.training_frame(spark, rare_labels_dir).withColumn("fold", splits.fold_of("post_id"))
+    model = tm.fit_text_model(rows.where("fold <> 1"), tm.ModelSettings(reg_param=reg, elastic_net_param=elastic))
+    scored = md.predictions(model, rows.where("fold = 1")).select("Category", "predicted_category").collect()
+    f1 = {(r.setting_no, r.fold): r.f1 for r in validated}
+    assert f1[3, 1] == pytest.approx(weighted_f1([tuple(r) for r in scored]), abs=1e-6)
+
+    tuned = md.tune_and_train(spark, rare_labels_dir).collect()
+    means = [sum(f1[i, f] for f in range(3)) / 3 for i in range(6)]
+    assert [r.mean_f1 for r in tuned] == pytest.approx(means, abs=1e-6)
+    assert [r.is_best for r in tuned].count(True) == 1
+    assert next(r.mean_f1 for r in tuned if r.is_best) == max(r.mean_f1 for r in tuned)
+
+
+def test_models_are_compared_on_the_same_rows(spark, rare_labels_dir):
+    found = {r.model: r for r in md.compare_models(spark, rare_labels_dir).collect()}
+    assert found.keys() == {"logistic_regression", "naive_bayes"}
+    cells = md.confusion_matrix(spark, rare_labels_dir).collect()
+    pairs = [(r.Category, r.predicted_category) for r in cells for _ in range(r.rows)]
+    assert len(pairs) == md.held_out_frame(spark, rare_labels_dir).count()
+    assert found["logistic_regression"].weighted_f1 == pytest.approx(weighted_f1(pairs))
+    assert found["logistic_regression"].accuracy == pytest.approx(sum(t == p for t, p in pairs) / len(pairs))
+
+
+def test_every_post_is_scored_once(spark, small_dir, tmp_path):
+    posts = {r.post_id for r in tables.read_table(spark, small_dir, tables.RAW_POSTS).select("post_id").collect()}
+    scored = md.score_posts_batch(spark, small_dir, f"{tmp_path}/scored").collect()
+    assert sorted(r.post_id for r in scored) == sorted(posts)
+    agreement = md.model_lexicon_agreement(spark, small_dir).collect()
+    by_prediction = Counter()
+    for r in agreement:
+        by_prediction[r.predicted_category] += r.posts
+    assert by_prediction == Counter(r.predicted_category for r in scored)
+
+
+def test_saved_text_model_lists_its_stages(spark, small_dir):
+    stages = ["label_index", "tokenizer", "vocabulary", "idf", "logistic_regression"]
+    assert [tuple(r) for r in md.fit_text_model(spark, small_dir).orderBy("stage_no").collect()] == list(
+        enumerate(stages))

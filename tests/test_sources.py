@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import zipfile
+from datetime import datetime
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tonality.ml import text_model as tm
@@ -37,6 +43,45 @@ def test_split_records_handles_quotes_and_broken_lines():
     assert recs[5] == (["8", 'q "in" q', "9"], False)
 
 
+@given(st.lists(st.lists(st.text(), min_size=1, max_size=4), max_size=6), st.sampled_from(["\n", "\r\n"]))
+def test_split_records_reads_what_a_csv_writer_wrote(rows, line_end):
+    out = io.StringIO()
+    csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows(rows)
+    assert list(archives.split_records(out.getvalue())) == [(row, False) for row in rows]
+
+
+def test_unpack_types_good_records_and_quarantines_the_rest(spark, tmp_path):
+    # Made-up exports: a line break in a quoted field, a repeated record, and four kinds of bad records.
+    header = "post_id,author,posted_at,lang,content,like_count\n"
+    members = {
+        "a.csv": "\ufeff" + header + '1,ann,2026-01-02 03:04:05,en,"two\nlines, one ""post""",7\n' + "2,,,,,\n" * 2,
+        "b.CSV": (header + "x,bob,2026-01-02 03:04:05,en,id is no number,1\n3,bob,yesterday,en,no time,1\n\n"
+                  '4,bob,2026-01-02 03:04:05,en,"never closed,1\n5,bob,,en,one field more,1,1\n6,bob,," en ","",0\n'),
+        "empty.csv": "", "README.txt": header + "9,,,,,\n",
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    exports = spark.createDataFrame([(1, "export.zip", content.getvalue())],
+                                    "archive_id bigint, archive_name string, content binary")
+    archives.unpack(exports, f"{tmp_path}/good", f"{tmp_path}/bad")
+
+    good = [tuple(r)[1:] for r in spark.read.parquet(f"{tmp_path}/good").collect()]
+    assert sorted(good, key=lambda r: r[1]) == [
+        ("a.csv", 1, "ann", datetime(2026, 1, 2, 3, 4, 5), "en", 'two\nlines, one "post"', 7),
+        *[("a.csv", 2, None, None, None, None, None)] * 2,
+        ("b.CSV", 6, "bob", None, " en ", "", 0)]
+    bad = spark.read.parquet(f"{tmp_path}/bad").collect()
+    assert sorted((r.archive_name, r.member_name, r.record_no) for r in bad) == [
+        ("export.zip", "b.CSV", n) for n in (1, 2, 3, 4)]
+    assert {r.record_no: r.fields for r in bad}[3] == ['4,bob,2026-01-02 03:04:05,en,"never closed,1']
+
+    listed = {r.member_name: (r.bytes, r.is_csv, r.data_lines) for r in archives.list_members(exports).collect()}
+    assert listed == {name: (len(text.encode()), name != "README.txt", lines)
+                      for (name, text), lines in zip(members.items(), (3, 5, 0, None))}
+
+
 def test_stream_scores_each_line_once_and_survives_empty_files(spark, scratch):
     train = spark.createDataFrame(
         [("Positive", ["good", "great"])] * 6 + [("Negative", ["bad", "awful"])] * 6
