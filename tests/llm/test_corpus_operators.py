@@ -89,6 +89,19 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd):
     assert near_duplicates.group_near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_copies_that_are_like_their_original_only_share_its_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    original = words(1, 400)
+    texts = [" ".join(original)]
+    for seed in range(80):
+        copy = list(original)
+        for at in random.Random(seed).sample(range(10, 390), 8):
+            copy[at] = f"changed{seed}"
+        texts.append(" ".join(copy))
+    classes = near_duplicates.group_near_duplicates(documents(spark, texts)).collect()
+    assert {r.class_id for r in classes} == {min(r.doc_id for r in classes)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     hasher = near_duplicates.WordHasher()
     for shared in (100, 300, 450):

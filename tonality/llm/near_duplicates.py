@@ -9,9 +9,12 @@ coordinate with a probability equal to the weighted Jaccard similarity.
 
 Only about ``k log k`` darts are needed, however long the document is.  Documents
 that agree in a whole band of coordinates meet in a bucket, where all of them are
-compared with each other.  A bucket of more than :data:`BLOCK` different texts is
-dealt into blocks at random, anew for each band, so work grows with the number of
-texts and not with its square, and no task holds more than a block of a bucket.
+compared with each other.
+
+A bucket of more than :data:`BLOCK` different texts is dealt into blocks at random.
+Texts are compared inside their block first, which joins most of a large group.
+What is still apart is then compared across all blocks of the bucket, every pair
+of blocks by itself, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -147,42 +150,133 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
             .mapInPandas(sketch, "doc_id bigint, digest string, buckets array<bigint>, sketch binary"))
 
 
-def spanning_links(nodes: list[int], sketches: list[bytes], similarity: float) -> list[tuple[int, int]]:
-    """Links that join the same nodes as all pairs of similar sketches do, without the redundant ones."""
-    table = np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(nodes), -1)
-    group = np.arange(len(nodes))
-    links = []
-    for i in range(1, len(nodes)):
-        # Coordinates that differ still agree in eight bits once in 256 times.
-        agree = ((table[:i] == table[i]).mean(axis=1) * 256 - 1) / 255
-        for j in np.flatnonzero((agree >= similarity) & (group[:i] != group[i])):
-            if group[j] != group[i]:
-                links.append((nodes[i], nodes[j]))
-                group[group == group[j]] = group[i]
+def estimated_similarity(sketch: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Similarity of one text to each row of a table of sketches."""
+    # Coordinates that differ still agree in eight bits once in 256 times.
+    return ((table == sketch).mean(axis=1) * 256 - 1) / 255
+
+
+def _sketch_table(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1)
+
+
+def closest_links(nodes: list[int], sketches: list[bytes], similarity: float) -> list[tuple[int, int]]:
+    """The closest links that join the same nodes as all pairs of similar sketches do."""
+    table = _sketch_table(sketches)
+    closest, source = np.full(len(nodes), -1.0), np.zeros(len(nodes), dtype=int)
+    waiting = np.ones(len(nodes), dtype=bool)
+    links, at = [], 0
+    for _ in range(len(nodes) - 1):
+        waiting[at] = False
+        near = estimated_similarity(table[at], table)
+        closer = near > closest
+        closest[closer], source[closer] = near[closer], at
+        at = int(np.where(waiting, closest, -2).argmax())
+        if closest[at] >= similarity:
+            links.append((nodes[source[at]], nodes[at]))
     return links
 
 
-def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (left, right) that join every group of similar rows of (node, buckets, sketch)."""
+def links_between(members: list[dict], similarity: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(node, similar nodes of other classes, their similarity) for each member of the first block.
+
+    ``members`` are those of two blocks, or of one that is compared with itself.
+    """
+    first = min(m["block"] for m in members)
+    others = [m for m in members if m["block"] != first] or members
+    table = _sketch_table([m["sketch"] for m in others])
+    nodes, classes = (np.array([m[k] for m in others], dtype=np.int64) for k in ("node", "class"))
+    for member in members:
+        if member["block"] == first:
+            apart = np.flatnonzero(classes != member["class"])
+            near = estimated_similarity(np.frombuffer(member["sketch"], dtype=np.uint8), table[apart])
+            similar = near >= similarity
+            if similar.any():
+                yield member["node"], nodes[apart[similar]], near[similar]
+
+
+def links_in_blocks(texts: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """Links (left, right) that join similar texts of the same block of a bucket."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             links = set()
             for members in batch["members"]:
-                links.update(spanning_links([m["node"] for m in members], [m["sketch"] for m in members],
-                                            similarity - MARGIN))
+                links.update(closest_links([m["node"] for m in members], [m["sketch"] for m in members], similarity))
             yield pd.DataFrame(sorted(links), columns=["left", "right"])
 
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BLOCK))
+    return (texts.select("node", "sketch").join(places.withColumn("block", block).hint("merge"), "node")
+            .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+            .select("members").mapInPandas(compare, "left bigint, right bigint").distinct())
+
+
+def places_apart(places: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, class, bucket, block, pair) for all buckets that hold several classes.
+
+    Every two members of different classes meet in a pair of blocks.  Members of a
+    bucket's largest class have blocks of their own, which aren't paired with each
+    other, so a few strangers in a large group cost little.
+    """
+    placed = (places.where("n > 2").join(classes.hint("merge"), "node", "left")
+              .select("node", "bucket", F.coalesce("component", "node").alias("class")))
+    mixed_buckets = (placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+                     .groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"),
+                                            F.count("*").alias("classes")).where("classes > 1"))
+    rest = F.ceil((F.col("n") - F.col("largest.n")) / BLOCK)
+    largest = F.ceil(F.col("largest.n") / BLOCK)
+    in_largest = F.col("class") == F.col("largest.class")
+    deal = F.xxhash64("node", "bucket")
+    return (placed.join(mixed_buckets.hint("merge"), "bucket")
+            .select("node", "class", "bucket",
+                    F.when(in_largest, rest + F.pmod(deal, largest)).otherwise(F.pmod(deal, rest)).alias("block"),
+                    F.when(in_largest, rest).otherwise(rest + largest).alias("partners"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("partners") - 1)))
+            .select("node", "class", "bucket", "block",
+                    F.array(F.least("block", "partner"), F.greatest("block", "partner")).alias("pair")))
+
+
+def links_across_blocks(texts: DataFrame, apart: DataFrame, similarity: float, closest: bool) -> DataFrame:
+    """Links (left, right) between similar texts of different classes: all, or the closest of each text."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for members in batch["members"]:
+                found = list(links_between(members, similarity))
+                if found:
+                    links = pd.DataFrame({"left": np.repeat([node for node, _, _ in found], [len(f[1]) for f in found]),
+                                          "right": np.concatenate([f[1] for f in found]),
+                                          "near": np.concatenate([f[2] for f in found])})
+                    if closest:
+                        links = pd.concat([links, links.rename(columns={"left": "right", "right": "left"})])
+                        links = links.sort_values("near").drop_duplicates("left", keep="last")
+                    yield links[["left", "right", "near"]]
+
+    links = (texts.select("node", "sketch").join(apart.hint("merge"), "node")
+             .groupBy("bucket", "pair").agg(F.collect_list(F.struct("node", "class", "block", "sketch")).alias("members"))
+             .select("members").mapInPandas(compare, "left bigint, right bigint, near double"))
+    if closest:
+        links = links.groupBy("left").agg(F.max(F.struct("near", "right")).alias("to")).select("left", "to.right")
+    return links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+
+
+def similar_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, component) of all rows of (node, buckets, sketch) that are linked to another."""
     # Only buckets with several texts need the sketches.  Merge joins are asked for,
     # so that the plan doesn't change with the size of the tables.
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BLOCK))
-    places = stored(members.join(shared.hint("merge"), "bucket").select("node", "bucket", block.alias("block")),
-                    "near-duplicate-places")
-    return stored(texts.select("node", "sketch").join(places.hint("merge"), "node")
-                  .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-                  .select("members").mapInPandas(compare, "left bigint, right bigint").distinct(),
-                  "near-duplicate-links")
+    places = stored(members.join(shared.hint("merge"), "bucket").select("node", "bucket", "n"), "near-duplicate-places")
+    least = similarity - MARGIN
+    links = stored(links_in_blocks(texts, places, least), "near-duplicate-links")
+    classes = stored(connected_components(links), "near-duplicate-classes")
+    # The closest links join nearly all that belongs together, so few texts are left to compare in full.
+    for closest in (True, False):
+        apart = stored(places_apart(places, classes), "near-duplicate-places-apart")
+        found = stored(links_across_blocks(texts, apart, least, closest), "near-duplicate-links-across")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        classes = stored(connected_components(links), "near-duplicate-classes")
+    return classes
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,8 +292,7 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
     texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"),
                                                     F.first("sketch").alias("sketch")),
                    "near-duplicate-texts")
-    classes = stored(connected_components(similar_links(texts, similarity)), "near-duplicate-classes")
-    of_text = texts.select("digest", "node").join(classes, "node", "left").select(
+    of_text = texts.select("digest", "node").join(similar_classes(texts, similarity), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id"))
     return (sketches.select("doc_id", "digest").join(stored(of_text, "near-duplicate-text-classes"), "digest")
             .groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
