@@ -102,6 +102,17 @@ def test_copies_that_are_like_their_original_only_share_its_class(spark, monkeyp
     assert {r.class_id for r in classes} == {min(r.doc_id for r in classes)}
 
 
+def test_near_copies_are_linked_from_the_exact_similarity_on(spark):
+    texts = []
+    for pair in range(120):
+        # 80 or 78 shingles of 90 are common: a similarity of 0.8 or 0.76.
+        shared = 84 if pair % 2 else 82
+        for side in "ab":
+            texts.append(" ".join(f"w{pair}x{i}" if i < shared else f"w{pair}{side}{i}" for i in range(94)))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(documents(spark, texts)).collect()}
+    assert [pair for pair in range(120) if classes[2 * pair] == classes[2 * pair + 1]] == list(range(1, 120, 2))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     hasher = near_duplicates.WordHasher()
     for shared in (100, 300, 450):

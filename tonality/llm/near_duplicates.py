@@ -15,6 +15,9 @@ A bucket of more than :data:`BLOCK` different texts is dealt into blocks at rand
 Texts are compared inside their block first, which joins most of a large group.
 What is still apart is then compared across all blocks of the bucket, every pair
 of blocks by itself, so no task holds more than two blocks.
+
+Signatures only propose links.  A link counts once the shingles of both texts
+have been compared and their weighted Jaccard similarity is high enough.
 """
 
 from __future__ import annotations
@@ -38,9 +41,13 @@ BANDS = 36
 BAND_WIDTH = 6
 COORDINATES = BANDS * BAND_WIDTH
 # Estimates from 216 coordinates have a standard deviation of 0.027 around a
-# similarity of 0.8; those a little lower are accepted, to lose few true links.
-MARGIN = 0.04
+# similarity of 0.8.  Those far lower are still checked, so that one true link in
+# some 10,000 is lost.
+MARGIN = 0.1
 BLOCK = 256
+# Texts are dealt into cells of about this size to be compared in full.
+CELL_BYTES = 1 << 20
+LEAST_CELLS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -87,14 +94,25 @@ class WordHasher:
         return runs
 
 
-def dart_signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
-    """Earliest dart of each coordinate for a non-empty bag of shingles."""
+def weight_regions(shingles: np.ndarray) -> np.ndarray:
+    """A bag of shingles as a set: one value for each shingle and each time that it occurs."""
     ordered = np.sort(shingles)
     first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     place = np.arange(len(ordered))
     # A shingle that occurs w times covers the regions 0 to w - 1 of its weight axis.
     region = place - np.maximum.accumulate(np.where(first, place, 0))
-    regions = mixed(ordered + region.astype(np.uint64) * _MIX)
+    return mixed(ordered + region.astype(np.uint64) * _MIX)
+
+
+def exact_similarity(regions: np.ndarray, others: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two non-empty bags, given as their regions."""
+    common = len(np.intersect1d(regions, others, assume_unique=True))
+    return common / (len(regions) + len(others) - common)
+
+
+def dart_signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
+    """Earliest dart of each coordinate for a non-empty bag of shingles."""
+    regions = weight_regions(shingles)
     until = coordinates * (np.log(coordinates) + 2) / len(regions)
     while True:
         darts, times = [], []
@@ -258,23 +276,78 @@ def links_across_blocks(texts: DataFrame, apart: DataFrame, similarity: float, c
     return links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
-def similar_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(node, component) of all rows of (node, buckets, sketch) that are linked to another."""
+def text_regions(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, regions) of the given (node, digest), read from the documents."""
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher()
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "regions": [
+                weight_regions(hasher.shingles(text)).tobytes() for text in batch["text"]]})
+
+    return (documents.select(F.col("doc_id").alias("node"), F.md5(F.col("text").cast("binary")).alias("digest"), "text")
+            .join(texts.hint("merge"), ["node", "digest"]).select("node", "text")
+            .mapInPandas(compute, "node bigint, regions binary"))
+
+
+def verified_links(links: DataFrame, regions: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts that are truly similar, without those that others make redundant.
+
+    Both ends of a link are dealt into cells, and each pair of cells is checked by
+    itself, so a text with many links is read once for each cell and not for each link.
+    """
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for texts, pairs in zip(batch["texts"], batch["pairs"]):
+                bags: dict[int, list[np.ndarray]] = {}
+                for text in texts:
+                    bags.setdefault(text["node"], []).append(np.frombuffer(text["regions"], dtype=np.uint64))
+                above = {node: node for node in bags}
+
+                def top(node: int) -> int:
+                    while above[node] != node:
+                        above[node] = node = above[above[node]]
+                    return node
+
+                for pair in pairs:
+                    left, right = pair["left"], pair["right"]
+                    if top(left) != top(right) and any(exact_similarity(a, b) >= similarity
+                                                       for a in bags[left] for b in bags[right]):
+                        found.append((left, right))
+                        above[top(left)] = top(right)
+            yield pd.DataFrame(found, columns=["left", "right"])
+
+    size = regions.agg(F.sum(F.length("regions"))).first()[0] or 0
+    cells = max(LEAST_CELLS, size // CELL_BYTES)
+    cell = F.pmod(F.xxhash64("left"), F.lit(cells)) * cells + F.pmod(F.xxhash64("right"), F.lit(cells))
+    pairs = links.select(cell.alias("cell"), F.struct("left", "right").alias("pair"))
+    texts = (pairs.select("cell", F.explode(F.array("pair.left", "pair.right")).alias("node")).distinct()
+             .join(regions.hint("merge"), "node").select("cell", F.struct("node", "regions").alias("text")))
+    return (pairs.unionByName(texts, allowMissingColumns=True).groupBy("cell")
+            .agg(F.collect_list("text").alias("texts"), F.collect_list("pair").alias("pairs"))
+            .select("texts", "pairs").mapInPandas(check, "left bigint, right bigint"))
+
+
+def similar_classes(documents: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, component) of all rows of (node, digest, buckets, sketch) that are linked to another."""
     # Only buckets with several texts need the sketches.  Merge joins are asked for,
     # so that the plan doesn't change with the size of the tables.
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     places = stored(members.join(shared.hint("merge"), "bucket").select("node", "bucket", "n"), "near-duplicate-places")
     least = similarity - MARGIN
-    links = stored(links_in_blocks(texts, places, least), "near-duplicate-links")
+    regions = stored(text_regions(documents, texts.select("node", "digest").join(
+        places.select("node").distinct().hint("merge"), "node")), "near-duplicate-regions")
+    likely = stored(links_in_blocks(texts, places, least), "near-duplicate-likely-links")
+    links = stored(verified_links(likely, regions, similarity), "near-duplicate-links")
     classes = stored(connected_components(links), "near-duplicate-classes")
     # The closest links join nearly all that belongs together, so few texts are left to compare in full.
     for closest in (True, False):
         apart = stored(places_apart(places, classes), "near-duplicate-places-apart")
-        found = stored(links_across_blocks(texts, apart, least, closest), "near-duplicate-links-across")
-        if found.isEmpty():
+        likely = stored(links_across_blocks(texts, apart, least, closest), "near-duplicate-likely-links")
+        if likely.isEmpty():
             break
-        links = links.unionByName(found)
+        links = links.unionByName(stored(verified_links(likely, regions, similarity), "near-duplicate-links"))
         classes = stored(connected_components(links), "near-duplicate-classes")
     return classes
 
@@ -292,7 +365,8 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
     texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"),
                                                     F.first("sketch").alias("sketch")),
                    "near-duplicate-texts")
-    of_text = texts.select("digest", "node").join(similar_classes(texts, similarity), "node", "left").select(
+    of_text = texts.select("digest", "node").join(
+        similar_classes(documents, texts, similarity), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id"))
     return (sketches.select("doc_id", "digest").join(stored(of_text, "near-duplicate-text-classes"), "digest")
             .groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
