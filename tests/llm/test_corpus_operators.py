@@ -113,6 +113,13 @@ def test_near_copies_are_linked_from_the_exact_similarity_on(spark):
     assert [pair for pair in range(120) if classes[2 * pair] == classes[2 * pair + 1]] == list(range(1, 120, 2))
 
 
+def test_typography_does_not_count_and_unspaced_scripts_have_words():
+    hasher = near_duplicates.WordHasher()
+    plain, typeset = '"Été" - it said, 3 x <<more>>', "“Été” — it\u00a0said, 3 x «more»…"
+    assert hasher.words(plain).tolist() == hasher.words(typeset).tolist() and len(hasher.words(plain)) == 6
+    assert len(hasher.words("今日は、天気 abc")) == 6
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     hasher = near_duplicates.WordHasher()
     for shared in (100, 300, 450):

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,10 @@ LEAST_CELLS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-# Letters and digits; every byte of a character beyond ASCII counts as a letter.
+# Runs of letters and digits; in scripts without spaces, each character is a word.
+_SPACELESS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WORDS = regex.compile(rf"(?V1)[{_SPACELESS}&&[\p{{L}}\p{{N}}]]|[[\p{{L}}\p{{N}}]--{_SPACELESS}]+")
+# Bytes of letters and digits, once words beyond ASCII have been set apart by spaces.
 _WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -76,7 +80,10 @@ class WordHasher:
             self.inverses = np.concatenate([self.inverses, self.inverses * np.uint64(pow(_BASE_INVERSE, n, 1 << 64))])
 
     def words(self, text: str) -> np.ndarray:
-        data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
+        text = text.lower()
+        if not text.isascii():
+            text = " ".join(_WORDS.findall(text))
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
         self._grow(len(data) + 1)
         inside = np.concatenate([[False], _WORD_BYTES[data], [False]])
         starts, ends = np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1])
