@@ -215,6 +215,19 @@ def test_page_text_drops_frame_by_markup_and_by_comparison(spark):
     assert page_text.main_text(lines[2], lines[1]) == "Two words"
 
 
+def test_page_text_survives_open_heads_whole_page_forms_and_telling_names():
+    def text(html):
+        return [line for line, _ in page_text.page_lines(html)]
+
+    assert text("<html><head><title>T</title><body><p>Body text") == ["Body text"]
+    assert text("<head><meta charset=utf-8><p>No body tag") == ["No body tag"]
+    assert text("<form><nav>Menu</nav><article>Story</article></form>") == ["Story"]
+    assert text("<form><div>The whole story</div></form><p>End") == ["The whole story", "End"]
+    assert text("<p>A long enough story</p><form>Search</form>") == ["A long enough story"]
+    assert text('<article><h2 id="related-work">Work</h2><section id="share-prices">Prices</section>'
+                '<div class="share">Share</div></article>') == ["Work", "Prices"]
+
+
 def test_archives_give_every_page_back(spark):
     pages = spark.createDataFrame([(1, "http://a b", "<p>é</p>\r\n\r\nx"), (2, None, "same"), (3, "u", "same"),
                                    (4, "u", None), (5, "u", "")], "page_id bigint, url string, html string")

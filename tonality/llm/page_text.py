@@ -15,6 +15,7 @@ other lines are decided by the comparison.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,8 +30,10 @@ from tonality.sources.tables import read_table
 
 # Elements whose content is never shown as text.
 HIDDEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "canvas"}
-# Elements that hold a page's frame or controls.
-FRAME = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+# Elements that may stand in a head; any other closes it.
+HEAD_CONTENT = {"title", "meta", "link", "base", "script", "style", "template", "noscript"}
+# Elements that hold a page's frame or controls.  Forms do too, unless one holds the page's text.
+FRAME = {"nav", "footer", "aside", "button", "select", "menu", "dialog"}
 # Words in class, id or role that mark an element as frame.
 FRAME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "contentinfo", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation",
@@ -51,18 +54,34 @@ class LineParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.found: list[tuple[str, bool, int]] = []
+        self.forms = 0
+        self.text_forms = {0}
         self.open: list[tuple[str, str]] = []
-        self.inside = {"hidden": 0, "main": 0, "": 0}
+        self.inside = {"hidden": 0, "main": 0, "form": 0, "": 0}
         self.pieces: list[str] = []
 
     def end_line(self) -> None:
         line = " ".join("".join(self.pieces).split())
         if line:
-            self.lines.append((line, self.inside["main"] > 0))
+            self.found.append((line, self.inside["main"] > 0, self.forms if self.inside["form"] else 0))
         self.pieces = []
 
+    def lines(self) -> list[tuple[str, bool]]:
+        """All lines but those of forms, unless a form holds the main element or most of the text."""
+        sizes = Counter()
+        for line, _, form in self.found:
+            sizes[form] += len(line)
+        kept = self.text_forms | {form for form, size in sizes.items() if 2 * size > sizes.total()}
+        return [(line, main) for line, main, form in self.found if form in kept]
+
+    def close_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self.close_head()
         if tag not in INLINE:
             self.end_line()
         elif tag == "br":
@@ -72,11 +91,19 @@ class LineParser(HTMLParser):
         named = {word for name, value in attrs if name in ("class", "id", "role")
                  for word in _WORDS.findall((value or "").lower())}
         in_main = self.inside["main"] > 0
+        # Headings and sections of a text have names of their own, such as "related-work".
+        frame_names = {word for name, value in attrs if name in ("class", "role")
+                       for word in (value or "").lower().split()} if in_main else named
         if tag in HIDDEN or tag in FRAME or tag == "header" and not in_main \
-                or tag not in MAIN and tag not in ("html", "body") and named & FRAME_WORDS:
+                or tag not in MAIN and tag not in ("html", "body") and frame_names & FRAME_WORDS:
             kind = "hidden"
         elif tag in MAIN or "main" in named:
             kind = "main"
+            if self.inside["form"]:
+                self.text_forms.add(self.forms)
+        elif tag == "form":
+            kind = "form"
+            self.forms += not self.inside["form"]
         else:
             kind = ""
         self.open.append((tag, kind))
@@ -93,6 +120,8 @@ class LineParser(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.close_head()
         if not self.inside["hidden"]:
             self.pieces.append(data)
 
@@ -103,7 +132,7 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def _common_lengths(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
