@@ -228,6 +228,18 @@ def test_page_text_survives_open_heads_whole_page_forms_and_telling_names():
                 '<div class="share">Share</div></article>') == ["Work", "Prices"]
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    first, second = " ".join(words(11, 60)), " ".join(words(12, 60))
+    pages = [(1, "http://h/a", first), (2, "https://h/a?ref=x", first), (3, "http://h/a?page=2", first + "</div><div>p. 2"),
+             (4, "http://h/b", second), (5, "http://alone/a", first), (6, "http://alone/a?x=1", first)]
+    pages = [(i, url, f"<div>Our shop</div><div>{text}</div>") for i, url, text in pages]
+    text = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    assert all(first in text[i] for i in (1, 2, 3, 5, 6)) and second in text[4]
+    lines = [page_text.page_lines(html) for _, _, html in pages]
+    assert page_text.are_copies(lines[0], lines[2]) and not page_text.are_copies(lines[0], lines[3])
+
+
 def test_archives_give_every_page_back(spark):
     pages = spark.createDataFrame([(1, "http://a b", "<p>é</p>\r\n\r\nx"), (2, None, "same"), (3, "u", "same"),
                                    (4, "u", None), (5, "u", "")], "page_id bigint, url string, html string")

@@ -1,8 +1,8 @@
 """Main text of web pages, by comparing each page with its nearest neighbour.
 
 Pages of one site repeat their frame: menus, notices, footers.  Every page is
-paired with the page of the same host whose URL path is nearest, the two pages'
-text lines are aligned by their longest common subsequence, and lines that both
+paired with the page of the same host whose URL path is nearest, passing over
+copies of the same article under other URLs.  The two pages' text lines are aligned by their longest common subsequence, and lines that both
 share are taken as frame and deleted.
 
 Markup settles the lines about which it speaks plainly.  Lines inside an
@@ -45,6 +45,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Pages that share this part of their text are copies of one article.
+COPY_SHARE = 0.9
 TEXT_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 _WORDS = regex.compile(r"[a-z]+")
 
@@ -172,29 +174,42 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def are_copies(lines: list[tuple[str, bool]], others: list[tuple[str, bool]]) -> bool:
+    """Whether two pages hold the same article: nearly all text of both stands in shared lines."""
+    if lines == others:
+        return True
+    ours, theirs = Counter(line for line, _ in lines), Counter(line for line, _ in others)
+    sizes = [sum(len(line) * n for line, n in bag.items()) for bag in (ours & theirs, ours, theirs)]
+    return sizes[0] >= COPY_SHARE * max(sizes[1:])
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Pages arrive in URL order; each waits until the page after it is known.
+    # Pages arrive in URL order.  Copies that follow each other wait together until
+    # a page with another article, or another host, is known.
     def nearness(page: dict, other: dict | None) -> int:
-        if other is None or other["host"] != page["host"]:
+        if other is None or other["host"] != page["host"] or are_copies(page["lines"], other["lines"]):
             return -1
         return len(os.path.commonprefix([page["path"], other["path"]]))
 
     def finish(before: dict | None, page: dict, after: dict | None) -> dict:
-        near = before if nearness(page, before) >= nearness(page, after) else after
-        neighbour = near["lines"] if nearness(page, near) >= 0 else []
+        to_before, to_after = nearness(page, before), nearness(page, after)
+        near = before if to_before >= to_after else after
+        neighbour = near["lines"] if max(to_before, to_after) >= 0 else []
         return {"page_id": page["page_id"], "url": page["url"], "text": main_text(page["lines"], neighbour)}
 
-    before = page = None
+    before, copies = None, []
     for batch in batches:
         done = []
-        for after in batch.to_pylist():
-            after["lines"] = page_lines(after.pop("html"))
-            if page is not None:
-                done.append(finish(before, page, after))
-            before, page = page, after
+        for page in batch.to_pylist():
+            page["lines"] = page_lines(page.pop("html"))
+            if copies and page["lines"] == copies[0]["lines"]:
+                page["lines"] = copies[0]["lines"]  # held once, however many copies wait
+            if copies and (page["host"] != copies[0]["host"] or not are_copies(page["lines"], copies[0]["lines"])):
+                done.extend(finish(before, copy, page) for copy in copies)
+                before, copies = copies[-1], []
+            copies.append(page)
         yield pa.RecordBatch.from_pylist(done, TEXT_SCHEMA)
-    if page is not None:
-        yield pa.RecordBatch.from_pylist([finish(before, page, None)], TEXT_SCHEMA)
+    yield pa.RecordBatch.from_pylist([finish(before, copy, None) for copy in copies], TEXT_SCHEMA)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -202,8 +217,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Needs ``page_id``, ``url`` and ``html``; other columns are ignored.  A null or
     empty page has empty text.  White space inside a block becomes one space.
-    Pages without a URL count as one host.  A page alone on its host has no
-    neighbour and loses no line to the comparison.  Pages are sorted by URL over
+    Pages without a URL count as one host.  A page whose host has no other
+    article has no neighbour and loses no line to the comparison.  Pages are sorted by URL over
     all tasks, so a host of any size is spread; the first and last page of a task
     are compared with their neighbour inside it.  An empty table gives an empty
     result.
