@@ -156,6 +156,17 @@ def test_fingerprints_tell_shared_ends_and_successors(spark, odd):
     assert left.span(4, 10) == right.span(2, 8) and left.common_extension(4, right, 2) == 6
 
 
+def test_texts_with_spread_edits_are_near(spark):
+    text = " ".join(words(13, 500))
+    tenth = len(text) // 10
+    edited = text[:tenth] + "#" + text[tenth:9 * tenth] + "##" + text[9 * tenth + 1:]
+    rows = fingerprints.fingerprint_with_edits(documents(spark, [text, edited, " ".join(words(14, 500))])).collect()
+    near = {r.doc_id: r.near_next for r in rows}
+    assert near[0] > 0.99 and near[1] < 0.1
+    once, thrice = fingerprints.PrefixHashes(text), fingerprints.PrefixHashes(text * 3)
+    assert fingerprints.shared_part(once, thrice) == fingerprints.shared_part(thrice, once) == pytest.approx(1 / 3)
+
+
 def test_bpe_equals_tiktoken_and_decodes_back(spark, odd):
     ranks = byte_bpe.vocabulary_ranks()
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -31,6 +31,7 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 1_103_515_245)
 GRID_STEP = 8  # each grid length is 1/8 longer than the one before
 CHUNKS_PER_PARTITION = 4
+WINDOW = 32  # shortest run of characters that counts as shared away from the ends
 
 
 class PrefixHashes:
@@ -71,6 +72,12 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
+    def windows(self, longest: int) -> np.ndarray:
+        """Hashes of all spans of WINDOW characters, comparable for texts of up to ``longest``."""
+        count = max(0, self.length - WINDOW + 1)
+        raised = self._powers(0, BASES[0], longest + 1)[longest - np.arange(count)]
+        return (self.sums[0][WINDOW:] - self.sums[0][:count]) % PRIME * raised % PRIME
+
 
 def grid(length: int) -> list[int]:
     """Grid lengths below ``length``."""
@@ -81,12 +88,12 @@ def grid(length: int) -> list[int]:
     return out
 
 
-def fingerprint(text: str) -> str:
+def fingerprint(text: str | PrefixHashes) -> str:
     """``length:prefix hashes:suffix hashes`` in hexadecimal, eight digits for each hash.
 
     The last prefix hash is that of the whole text and has sixteen digits.
     """
-    hashes = PrefixHashes(text)
+    hashes = PrefixHashes(text) if isinstance(text, str) else text
     n = hashes.length
     starts = "".join(f"{hashes.sums[0][at]:08x}" for at in grid(n))
     ends = "".join(f"{hashes.span(n - at, n)[0]:08x}" for at in grid(n))
@@ -119,6 +126,32 @@ def likeness(left: str, right: str) -> float:
     return min(common(starts, other_starts) + common(ends, other_ends), min(n, m)) / max(n, m)
 
 
+def shared_part(left: PrefixHashes, right: PrefixHashes) -> float:
+    """Share of the longer text that stands in common runs, wherever they are.
+
+    Each run is followed to its end; the next starts at the first window after it
+    that the other text has too.
+    """
+    longest = max(left.length, right.length)
+    if min(left.length, right.length) < WINDOW:
+        return 0.0
+    ours, theirs = left.windows(longest), right.windows(longest)
+    order = np.argsort(theirs, kind="stable")
+    ranked = theirs[order]
+    first = np.searchsorted(ranked, ours)
+    known = np.flatnonzero(ranked[np.minimum(first, len(ranked) - 1)] == ours)
+    covered = np.zeros(right.length, dtype=bool)
+    total = at = follows = 0
+    while (k := np.searchsorted(known, at)) < len(known):
+        at = int(known[k])
+        places = order[first[at]:np.searchsorted(ranked, ours[at], "right")]
+        there = int(places[np.searchsorted(places, follows) % len(places)])
+        length = left.common_extension(at, right, there)
+        covered[there:there + length] = True
+        total, at, follows = total + length, at + max(length, 1), there + length
+    return min(total, int(covered.sum())) / longest
+
+
 def with_next_text(documents: DataFrame) -> DataFrame:
     """Documents in chunks, sorted so that each row is followed by the next in id order.
 
@@ -153,21 +186,28 @@ FINGERPRINT_SCHEMA = ("doc_id bigint, n_chars bigint, edited_sha256 string, fing
 
 
 def _fingerprint_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def row(doc_id, text: str, print_: str, next_text: str, next_print: str) -> tuple:
+    def row(doc_id, text: str, hashes: PrefixHashes, print_: str,
+            next_text: str, next_hashes: PrefixHashes, next_print: str) -> tuple:
+        def near(other: PrefixHashes, other_print: str) -> float:
+            alike = likeness(print_, other_print)
+            return alike if alike == 1 else max(alike, shared_part(hashes, other))
+
         cut = len(text) // 4
         edited = text[:len(text) - cut] + next_text[:cut]
-        edited_print = fingerprint(edited)
+        edited_hashes = PrefixHashes(edited)
+        edited_print = fingerprint(edited_hashes)
         return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), print_,
-                edited_print, likeness(print_, edited_print), likeness(print_, next_print))
+                edited_print, near(edited_hashes, edited_print), near(next_hashes, next_print))
 
     waiting = None
     for batch in batches:
         rows = []
         for doc_id, text, chunk, extra in zip(batch["doc_id"], batch["text"], batch["chunk"], batch["extra"]):
-            print_ = fingerprint(text)
+            hashes = PrefixHashes(text)
+            print_ = fingerprint(hashes)
             if waiting and waiting[0] == chunk:
-                rows.append(row(*waiting[1:], text, print_))
-            waiting = None if extra else (chunk, doc_id, text, print_)
+                rows.append(row(*waiting[1:], text, hashes, print_))
+            waiting = None if extra else (chunk, doc_id, text, hashes, print_)
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in FINGERPRINT_SCHEMA.split(", ")])
 
 
