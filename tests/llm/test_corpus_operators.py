@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tonality.llm import (byte_bpe, decontamination, fingerprints, language_id, line_dedup, near_duplicates, page_text,
@@ -175,6 +176,19 @@ def test_bpe_equals_tiktoken_and_decodes_back(spark, odd):
     for row in encoded:
         assert row.token_ids == library.encode_ordinary(row.text) and bytes(row.decoded).decode() == row.text
     assert byte_bpe.encode_texts(odd, ranks).where("text is null and size(token_ids) = 0").count() == 1
+    assert byte_bpe.decode_ids(byte_bpe.encode_texts(odd.limit(0), ranks), ranks).count() == 0
+    clashing = odd.withColumn("token_ids", F.lit("old")).withColumn("decoded", F.lit("old"))
+    back = byte_bpe.decode_ids(byte_bpe.encode_texts(clashing, ranks), ranks)
+    assert back.columns == clashing.columns
+    assert back.where("decoded = cast(coalesce(text, '') as binary)").count() == odd.count()
+
+
+def test_long_pieces_are_merged_like_short_ones():
+    ranks, rng = byte_bpe.vocabulary_ranks(), random.Random(5)
+    for size in range(2, 120):
+        piece = "".join(rng.choices("aeinst漢é", k=size)).encode()
+        assert byte_bpe.merge_long_piece(piece, ranks) == byte_bpe.merge_piece(piece, ranks)
+    assert byte_bpe.merge_long_piece(b"a" * 999, ranks) == byte_bpe.merge_piece(b"a" * 999, ranks)
 
 
 def test_unigram_counts_match_brute_force():

@@ -10,10 +10,13 @@ up, because most pieces of a corpus repeat.  Decoding joins the tokens' bytes.
 from __future__ import annotations
 
 import base64
+import heapq
+import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces remembered in a task before its memory of them starts anew.
 REMEMBERED_PIECES = 400_000
-SLICE_ROWS = 256
+SHORT_PIECE = 64  # bytes; longer pieces are rare, and are neither remembered nor merged pair by pair
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,36 +63,61 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts]
 
 
-class Codec:
-    """Encoder and decoder of one vocabulary."""
+def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same ids as :func:`merge_piece`, in nearly linear time.
+
+    Parts are linked to their neighbours, and a heap gives the next pair to merge.
+    """
+    size = len(piece)
+    ends = list(range(1, size + 1))  # of the part that starts here; 0 once it belongs to another
+    before = list(range(-1, size))
+    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(piece[at:at + 2])) is not None]
+    heapq.heapify(heap)
+
+    def offer(left: int, right: int) -> None:
+        rank = ranks.get(piece[left:ends[right]])
+        if rank is not None:
+            heapq.heappush(heap, (rank, left, ends[right]))
+
+    while heap:
+        _, left, end = heapq.heappop(heap)
+        right = ends[left]
+        # A pair is out of date if one of its parts has grown or is gone.
+        if not right or right >= size or ends[right] != end:
+            continue
+        ends[left], ends[right] = end, 0
+        if end < size:
+            before[end] = left
+            offer(left, end)
+        if left:
+            offer(before[left], left)
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at:ends[at]]])
+        at = ends[at]
+    return ids
+
+
+class Encoder(dict):
+    """Token ids of each piece met so far, packed as 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__()
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = compile_split_pattern(pattern)
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known, ids = self.known, []
-        for piece in self.pieces.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = known[piece] = merge_piece(piece.encode("utf-8"), self.ranks)
-            ids += found
-        return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode("utf-8")
+        ids = (merge_piece if len(data) <= SHORT_PIECE else merge_long_piece)(data, self.ranks)
+        packed = np.array(ids, dtype=np.int32).tobytes()
+        if len(data) <= SHORT_PIECE:
+            self[piece] = packed
+        return packed
 
-
-def _in_slices(batches: Iterator[pd.DataFrame], column: str, convert: Callable) -> Iterator[pd.DataFrame]:
-    # A few rows at a time, because ids take many times the memory of their text.
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            part = batch.iloc[start:start + SLICE_ROWS]
-            yield part.assign(**{column: [convert(value) for value in part[column]]})
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.pieces.findall(text)))
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
@@ -97,17 +125,22 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
     """Add the column ``ids``, the token ids of ``text`` as array<int>.
 
     Null and empty texts give an empty array; other columns are kept, one called
-    ``ids`` is replaced.  An empty table gives an empty table.  The ranks have
-    the size of the vocabulary and are broadcast once.
+    ``ids`` is replaced.  An empty table gives an empty table.  Only the text leaves the
+    JVM.  The ranks have the size of the vocabulary and are broadcast once.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(shared.value, pattern)
-        return _in_slices(batches, ids, lambda value: codec.encode(value or ""))
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value, pattern)
+        for batch in batches:
+            packed = [encoder.encode(value or "") for value in batch.to_pylist()]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            flat = b"".join(packed)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                           pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)]))
 
-    doubled = documents.withColumn(ids, F.col(text))
-    return doubled.mapInPandas(encode, _with_type(doubled, ids, "array<int>"))
+    return documents.withColumn(ids, encode(F.col(f"`{text}`")))
 
 
 def decode_ids(documents: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
@@ -117,18 +150,13 @@ def decode_ids(documents: DataFrame, ranks: dict[bytes, int], ids: str = "token_
     Null and empty arrays give no bytes; other columns are kept, one called
     ``decoded`` is replaced.  An id outside the vocabulary is an error.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(shared.value)
-        return _in_slices(batches, decoded, lambda value: codec.decode([] if value is None else value.tolist()))
-
-    doubled = documents.withColumn(decoded, F.col(ids))
-    return doubled.mapInPandas(decode, _with_type(doubled, decoded, "binary"))
-
-
-def _with_type(df: DataFrame, column: str, kind: str) -> str:
-    return ", ".join(f"`{c}` {kind if c == column else t}" for c, t in df.dtypes)
+    tokens = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token.hex()
+    # One constant of the plan, of the vocabulary's size.
+    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
+    joined = F.array_join(F.transform(F.col(f"`{ids}`"), lambda i: F.element_at(pieces, i + 1)), "")
+    return documents.withColumn(decoded, F.unhex(F.coalesce(joined, F.lit(""))))
 
 
 def vocabulary_ranks(folder: str | None = None) -> dict[bytes, int]:
