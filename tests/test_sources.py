@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tonality.ml import text_model as tm
 from tonality.operators.resources import Resources
-from tonality.sources import archives, delimited, tables
+from tonality.sources import archives, delimited, records, tables
 from tonality.streaming import classify
 
 
+def split(text: str) -> list:
+    return list(records.split_lines(io.StringIO(text, newline="\n")))
+
+
 def test_tsv_round_trip_keeps_odd_text(spark, scratch):
     # Made-up rows with padding, tabs, quotes, line breaks, empty strings and nulls.
     rows = [(1, "  padded  ", "a\tb", 0.5, 'say "hi"'), (2, "line\nbreak\r\nend", "", None, None),
@@ -33,7 +37,7 @@ def test_split_records_handles_quotes_and_broken_lines():
     # Made-up CSV text: BOM, CRLF, quoted comma and line break, an unclosed quote.
     text = ('\ufeffa,b,c\r\n1,"x, y",3\r\n2,"multi\r\nline",4\n'
             '5,"never closed,6\n7,,"" \n8,"q ""in"" q",9\n')
-    recs = list(archives.split_records(text))
+    recs = split(text)
     assert recs[0] == (["a", "b", "c"], False)
     assert recs[1] == (["1", "x, y", "3"], False)
     assert recs[2] == (["2", "multi\r\nline", "4"], False)
@@ -47,7 +51,7 @@ def test_split_records_handles_quotes_and_broken_lines():
 def test_split_records_reads_what_a_csv_writer_wrote(rows, line_end):
     out = io.StringIO()
     csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows(rows)
-    assert list(archives.split_records(out.getvalue())) == [(row, False) for row in rows]
+    assert split(out.getvalue()) == [(row, False) for row in rows]
 
 
 def test_unpack_types_good_records_and_quarantines_the_rest(spark, tmp_path):
