@@ -113,7 +113,7 @@ def test_misleading_terms_explain_each_wrong_class(spark, medium_dir):
 
 
 def test_refreshed_model_is_kept_only_when_better(spark, medium_dir, tmp_path):
-    found = {r.model: r for r in retraining.refresh_model(spark, medium_dir, str(tmp_path)).collect()}
+    found = {r.model: r for r in retraining.refresh_model(spark, medium_dir).collect()}
     current, refreshed = found["current"], found["refreshed"]
     assert refreshed.train_rows > current.train_rows == md.training_frame(spark, medium_dir).count()
     assert refreshed.kept == (refreshed.weighted_f1 > current.weighted_f1) and current.kept != refreshed.kept

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tonality.ml import text_model as tm
+from tonality.ml.model_store import ModelStore
 from tonality.operators.resources import Resources
-from tonality.streaming import classify, monitoring
+from tonality.streaming import classify, live_model, monitoring
+from tonality.streaming.batch_table import BatchTable
 
 FILES = {
     1: [("good day", "Positive"), ("bad day", "Positive")],
@@ -47,17 +50,105 @@ def test_unknown_words(spark, arrivals, tmp_path):
     assert sorted(map(tuple, found.collect())) == [(1, 2, 4, 0, 0.0, 0), (2, 2, 2, 2, 1.0, 2), (3, 2, 3, 0, 0.0, 0)]
 
 
-def test_sessions_stop_in_time_and_go_on(spark, model, arrivals, tmp_path, monkeypatch):
-    # Each session has time for one file and a part of the next.
-    score = classify.ScoringRun.process_batch
+def lines_of(found):
+    return sorted((r.file_seq, r.line_no) for r in found)
 
-    def slowly(run, batch, batch_id):
-        score(run, batch, batch_id)
-        batch.sparkSession.sql("select java_method('java.lang.Thread', 'sleep', 4000L)").collect()
 
-    monkeypatch.setattr(classify.ScoringRun, "process_batch", slowly)
-    found = classify.score_in_sessions(spark, model, RESOURCES, arrivals, f"{tmp_path}/out", f"{tmp_path}/ckpt", 8)
-    rows = sorted(map(tuple, found.collect()))
-    assert [r[:2] for r in rows] == [(seq, line) for seq in FILES for line in (1, 2)]
-    sessions = [r[3] for r in rows]
-    assert sessions == sorted(sessions) and sessions[::2] == sessions[1::2] and sessions[-1] > 1
+EVERY_LINE = [(seq, line) for seq in FILES for line in (1, 2)]
+
+
+def test_a_session_without_time_scores_one_file(spark, model, arrivals, tmp_path):
+    found = classify.score_in_sessions(spark, model, RESOURCES, arrivals, f"{tmp_path}/out", f"{tmp_path}/ckpt", 0)
+    rows = found.collect()
+    assert lines_of(rows) == EVERY_LINE
+    assert {(r.file_seq, r.session_no) for r in rows} == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_a_batch_cut_short_is_scored_again_as_a_whole(spark, model, arrivals, tmp_path, monkeypatch):
+    run = classify.ScoringRun(model, RESOURCES, f"{tmp_path}/out", run_id="r")
+    store = BatchTable.write
+
+    def fail_once(table, batch_id, rows):
+        store(table, batch_id, rows)
+        if batch_id == 1 and table is run.scored_rows:
+            monkeypatch.setattr(BatchTable, "write", store)
+            raise RuntimeError("lost in the middle of a batch")
+
+    monkeypatch.setattr(BatchTable, "write", fail_once)
+    with pytest.raises(StreamingQueryException):
+        classify.run_to_completion(run.start(spark, arrivals, f"{tmp_path}/ckpt"))
+    assert lines_of(run.predictions(spark).collect()) == EVERY_LINE[:2]
+    classify.run_to_completion(run.start(spark, arrivals, f"{tmp_path}/ckpt"))
+    assert lines_of(run.predictions(spark).collect()) == EVERY_LINE
+
+
+def test_nothing_arrived_gives_empty_results(spark, model, tmp_path):
+    folder = tmp_path / "nothing"
+    folder.mkdir()
+
+    def paths(name):
+        return str(folder), f"{tmp_path}/{name}", f"{tmp_path}/{name}-ckpt"
+
+    vocabulary = spark.createDataFrame([("good",)], "term string")
+    found = [classify.scan_batches(spark, *paths("scan")), classify.drain_folder(spark, *paths("drain")),
+             classify.score_in_sessions(spark, model, RESOURCES, *paths("sessions")),
+             monitoring.watch_accuracy(spark, model, RESOURCES, *paths("accuracy")),
+             monitoring.watch_unknown_words(spark, vocabulary, RESOURCES, *paths("words"))]
+    assert [df.count() for df in found] == [0] * 5
+
+
+def test_a_large_file_is_prepared_in_many_tasks(spark, tmp_path):
+    lines = [f'"post {i}\nsecond line"\t"post"\t"0.5"\tPositive\n' for i in range(200_000)]
+    (tmp_path / "12.tsv").write_text("rawData\ttokens\tsentiment\tCategory\n" + "".join(lines))
+    posts = classify.post_files(spark, str(tmp_path))
+    assert posts.selectExpr("spark_partition_id()").distinct().count() > 1
+    wrong = "file_seq <> 12 OR rawData <> concat('post ', line_no - 1, '\nsecond line') OR sentiment <> 0.5"
+    assert posts.count() == 200_000 and posts.where(wrong).count() == 0
+
+
+def test_a_retrained_model_takes_over_a_running_stream(spark, model, arrivals, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    store.use(store.save(model, RESOURCES))
+    # Made-up rows that teach the opposite of the first model.
+    train = spark.createDataFrame([("Negative", ["good"]), ("Positive", ["bad"])] * 9, "Category string, words array<string>")
+    found = live_model.score_and_retrain(spark, store, train, arrivals, f"{tmp_path}/out", f"{tmp_path}/ckpt", files=2)
+    rows = {(r.file_seq, r.line_no): (r.model_version, r.predicted_category) for r in found.collect()}
+    assert sorted(rows) == EVERY_LINE
+    assert rows[1, 1] == (1, "Positive") and rows[1, 2] == (1, "Negative") and rows[2, 1][0] == 1
+    assert rows[3, 1] == (2, "Negative") and rows[3, 2] == (2, "Positive")
+    store.use(1)
+    assert store.version_in_use() == 1
+
+
+def test_a_model_save_cut_short_changes_nothing(spark, model, tmp_path, monkeypatch):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    store.use(store.save(model, RESOURCES))
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tm, "save_resources", fail)
+        with pytest.raises(OSError):
+            store.save(model, RESOURCES)
+    assert store.version_in_use() == 1 and store.load(1)[1] == RESOURCES
+    with pytest.raises(ValueError):
+        store.use(2)
+    assert store.save(model, RESOURCES) == 2 and store.version_in_use() == 1
+
+
+def test_batch_table_merges_small_files_and_replaces_batches(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/table", "value string")
+    assert table.read().count() == 0
+
+    def write(batch_id, value):
+        table.write(batch_id, spark.range(2, numPartitions=2).selectExpr(f"'{value}' AS value"))
+
+    for batch_id in range(70):
+        write(batch_id, f"v{batch_id}")
+    write(3, "again")
+    write(69, "again")
+    expected = {i: f"v{i}" for i in range(70)} | {3: "again", 69: "again"}
+    rows = BatchTable(spark, f"{tmp_path}/table", "value string").read().collect()
+    assert len(rows) == 140 and {r.batch_id: r.value for r in rows} == expected
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) < 40

@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from tonality.functions import sentiment, text
 from tonality.ml import features, metrics
 from tonality.ml import text_model as tm
+from tonality.ml.model_store import ModelStore
 from tonality.operators import numbering, posts, splits
 from tonality.operators.resources import Resources, load_resources
 from tonality.plans import labelled as lb
 from tonality.plans.post_text import prepared_words
 from tonality.session import work_path
 from tonality.sources import delimited, tables
+from tonality.sources.storage import folder_state
 
 GRID = [(0.01, 0.0), (0.01, 0.5), (0.01, 1.0), (0.1, 0.0), (0.1, 0.5), (0.1, 1.0)]
 
-_saved_models: dict[tuple[str, str], str] = {}
+_stores: dict[tuple[str, ...], ModelStore] = {}
 
 
 def with_words(df: DataFrame) -> DataFrame:
@@ -45,19 +47,26 @@ def held_out_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_words(lb.held_out_rows(spark, data_dir))
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
-    """The default model fitted on the training rows, saved under the shared folder.
+def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """The store of a data folder's models.  Version 1 is the default model fitted on the training rows.
 
-    Fitted once per session and data folder; later calls load the saved copy.
+    It is made once per session for a state of the labelled rows and word lists; when they
+    are written anew, the next call fits a new model in a new store.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    path = _saved_models.get(key)
-    if path is None:
-        path = work_path(spark, "text_model")
+    sources = [folder_state(spark, tables.table_path(data_dir, name))
+               for name in (tables.LABELLED_POSTS, tables.LEMMAS, tables.STOP_WORDS)]
+    key = (spark.sparkContext.applicationId, data_dir, *sources)
+    if key not in _stores:
+        store = ModelStore(spark, work_path(spark, "text_models"))
         model = tm.fit_text_model(training_frame(spark, data_dir))
-        res = load_resources(spark, data_dir, scoring=False)
-        tm.save_model(spark, model, path, res)
-        _saved_models[key] = path
+        store.use(store.save(model, load_resources(spark, data_dir, scoring=False)))
+        _stores[key] = store
+    return _stores[key]
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+    """The default model fitted on the training rows, and where it is saved."""
+    path = model_store(spark, data_dir).path(1)
     return tm.load_model(path), path
 
 

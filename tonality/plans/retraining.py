@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonality.functions import text
 from tonality.ml import metrics
 from tonality.ml import text_model as tm
+from tonality.ml.model_store import ModelStore
 from tonality.operators.resources import load_resources
 from tonality.plans import io_jobs, modelling, post_text
 from tonality.session import work_path
@@ -38,19 +39,21 @@ def raw_to_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                                           "majority_share double, accuracy double, weighted_f1 double")
 
 
-def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the classifier anew with the labelled files that have arrived, and keep the better model.
+def refresh_model(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Fit the classifier anew with the labelled files that have arrived, and use the better model.
 
-    Both models score the same held-out rows, on which neither was trained; a class
-    that a model doesn't know counts as wrong.  The current model is kept on a tie.
-    The kept model is saved under ``out_dir``.
+    Version 1 of ``store`` (by default that of :func:`tonality.plans.modelling.model_store`)
+    is the current model.  Both models score the same held-out rows, on which neither was
+    trained; a class that a model doesn't know counts as wrong.  The current model is kept
+    on a tie.  A better one is saved as a new version.  The kept version is put into use,
+    and streams that follow the store take it up with their next batch.
     """
-    out_dir = out_dir or work_path(spark, "model_in_use")
+    store = store or modelling.model_store(spark, data_dir)
     train = modelling.training_frame(spark, data_dir).select("Category", "words")
     arrived = (tables.read_table(spark, data_dir, tables.INCOMING_POSTS).dropna()
                .dropDuplicates(["file_seq", "line_no"]))
     both = train.unionByName(modelling.with_words(arrived).select("Category", "words"))
-    current, _ = modelling.trained_model(spark, data_dir)
+    current, resources = store.load(1)
     models = {"current": (current, train), "refreshed": (tm.fit_text_model(both), both)}
 
     held = modelling.held_out_frame(spark, data_dir)
@@ -58,7 +61,7 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
              for name, (model, _) in models.items()}
     better = (found["refreshed"]["weighted_f1"] or 0) > (found["current"]["weighted_f1"] or 0)
     kept = "refreshed" if better else "current"
-    tm.save_model(spark, models[kept][0], out_dir, load_resources(spark, data_dir, scoring=False))
+    store.use(store.save(models[kept][0], resources) if better else 1)
     return spark.createDataFrame(
         [(name, rows.count(), found[name]["accuracy"], found[name]["weighted_f1"], name == kept)
          for name, (_, rows) in models.items()],

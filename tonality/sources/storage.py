@@ -18,6 +18,12 @@ def file_sizes(spark: SparkSession, files: Sequence[str]) -> list[int]:
     return [store.getFileStatus(path).getLen() for path, store in (_path(spark, name) for name in files)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Bytes of all files below a folder."""
+    path, store = _path(spark, folder)
+    return store.getContentSummary(path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in a folder, in order; none if there is no such folder."""
     path, store = _path(spark, folder)

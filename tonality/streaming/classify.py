@@ -7,11 +7,14 @@ the batch jobs (stored tokens and labels are ignored), applies the saved
 pipeline model and records the executed time of preparation and prediction
 for every micro-batch.
 
-Restart safety: the query keeps its progress in a checkpoint, and each
-micro-batch writes its rows to an output partition named by its batch id with
-overwrite semantics, so a batch that is re-run after a failure replaces its
-own output instead of appending a second copy.  One metrics row per batch is
-written the same way, after the batch's rows.
+The stream delivers physical lines.  They are split into numbered records as in
+:mod:`tonality.sources.records`, so a large file is cut into blocks and prepared and
+scored on all cores.
+
+Restart safety: the query keeps its progress in a checkpoint, and a batch that is
+re-run after a failure replaces its own output (see
+:mod:`tonality.streaming.batch_table`).  One metrics row per batch is written the same
+way, after the batch's rows.
 """
 
 from __future__ import annotations
@@ -21,45 +24,56 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.ml import text_model as tm
+from tonality.ml.model_store import ModelStore
 from tonality.operators.resources import Resources
 from tonality.plans.post_text import prepared_words
-from tonality.sources import delimited, tables
+from tonality.sources import delimited, records, tables
+from tonality.sources.storage import file_sizes
+from tonality.streaming.batch_table import BatchTable
 
 FILE_SEQ_PATTERN = r"(\d+)\.[^/]*$"
 PREDICTION_COLUMNS = ["file_seq", "line_no", "words", "prediction", "predicted_category"]
 LATENCY_COLUMNS = ["preprocessing_latency_ms", "prediction_latency_ms", "total_latency_ms"]
+PREDICTION_SCHEMA = ("file_seq bigint, line_no int, words array<string>, prediction double, predicted_category string, "
+                     "model_version int")
+METRICS_SCHEMA = ("run_id string, batch_size bigint, rows_in_batch bigint, preprocessing_latency_ms double, "
+                  "prediction_latency_ms double, total_latency_ms double")
+POST_SCHEMA = "file_seq bigint, line_no int, rawData string, tokens string, sentiment double, Category string"
 
 
 def post_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of labelled-post files with a fixed, all-nullable schema.
+    """Stream of the physical lines of post files, with the file and block that they come from."""
+    return records.physical_lines(spark.readStream.option("lineSep", "\n")
+                                  .option("maxFilesPerTrigger", max_files_per_trigger).text(folder))
 
-    Records may span lines (quoted fields), so files are read whole; the
-    source file path is kept for numbering lines.
-    """
-    reader = (spark.readStream.schema(tables.LABELLED_FILE_SCHEMA)
-              .options(**delimited._common("\t")).option("multiLine", "true").option("emptyValue", "")
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    return reader.csv(folder).withColumn("_file", F.col("_metadata.file_path"))
+
+def post_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all post files now in a folder, numbered as in the stream."""
+    return number_lines(records.physical_lines(spark.read.option("lineSep", "\n").text(folder)))
 
 
-def number_lines(batch: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame:
-    """Add ``file_seq`` (from the file name) and ``line_no`` (record order in the file).
+def number_lines(lines: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame:
+    """Posts of a micro-batch of physical lines: ``file_seq``, ``line_no`` and the four columns of the files.
 
-    A file is read whole by one task in record order, so the generated id
-    follows the file; the window is per file and holds one file's records.
-    Arriving files are small, so one task reads a batch and nothing is shuffled.
+    ``file_seq`` comes from the file name, ``line_no`` counts records from 1.  A value
+    that is missing or has the wrong type is null.
     """
-    with_id = batch.coalesce(1).withColumn("_mid", F.monotonically_increasing_id())
-    w = Window.partitionBy("_file").orderBy("_mid")
-    return (with_id
-            .withColumn("file_seq", F.regexp_extract("_file", pattern, 1).cast("long"))
-            .withColumn("line_no", F.row_number().over(w).cast("int"))
-            .drop("_mid"))
+    spark = lines.sparkSession
+    cut = max(file_sizes(spark, lines.inputFiles()), default=0) > records.uncut_size(spark)
+
+    def value(position: int, name: str) -> Column:
+        text = F.nullif(F.get("fields", F.lit(position)), F.lit(delimited.NULL_MARKER))
+        return text.try_cast(tables.LABELLED_FILE_SCHEMA[name].dataType).alias(name)
+
+    return records.split_files(lines, "\t", cut).select(
+        F.regexp_extract("path", pattern, 1).try_cast("bigint").alias("file_seq"), F.col("record_no").cast("int").alias("line_no"),
+        *[value(i, name) for i, name in enumerate(tables.LABELLED_FILE_SCHEMA.names)])
 
 
 def words_of(resources: Resources) -> Column:
@@ -71,52 +85,80 @@ def words_of(resources: Resources) -> Column:
     return prepared_words(F.col("rawData"), resources).alias("words")
 
 
+class OutOfTime(Exception):
+    """Ends a stream between two batches."""
+
+
 @dataclass
 class ScoringRun:
-    """A scoring run: model, preparation resources and where output goes."""
+    """A scoring run: model, preparation resources and where output goes.
 
-    model: PipelineModel
-    resources: Resources
+    With ``store``, every batch is scored by the version in use when it starts.  With
+    ``seconds``, no batch starts once that time has passed since the first one did.
+    """
+
+    model: PipelineModel | None
+    resources: Resources | None
     out_dir: str
     run_id: str
     batch_size: int | None = None
     file_pattern: str = FILE_SEQ_PATTERN
+    store: ModelStore | None = None
+    seconds: float | None = None
+    model_version: int | None = None
+    before_batch: Callable[[int], None] | None = None
+    out_of_time: bool = False
+    started: float | None = None
 
     @cached_property
     def words(self) -> Column:
         return words_of(self.resources)
 
-    @property
-    def predictions_path(self) -> str:
-        return f"{self.out_dir}/predictions"
+    @cached_property
+    def scored_rows(self) -> BatchTable:
+        return BatchTable(SparkSession.active(), f"{self.out_dir}/predictions", PREDICTION_SCHEMA)
+
+    @cached_property
+    def batch_metrics(self) -> BatchTable:
+        return BatchTable(SparkSession.active(), f"{self.out_dir}/metrics", METRICS_SCHEMA)
 
-    @property
-    def metrics_path(self) -> str:
-        return f"{self.out_dir}/metrics"
+    def _follow_store(self) -> None:
+        version = self.store.version_in_use()
+        if version != self.model_version:
+            self.model, self.resources = self.store.load(version)
+            self.model_version = version
+            self.__dict__.pop("words", None)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Prepare, score and write one micro-batch, timing the executed work.
 
         Prediction is timed until its rows are stored.
         """
+        if self.started is None:
+            self.started = time.monotonic()
+        elif self.seconds is not None and time.monotonic() - self.started >= self.seconds:
+            self.out_of_time = True
+            raise OutOfTime(f"{self.seconds} seconds have passed")
+        if self.before_batch is not None:
+            self.before_batch(batch_id)
+        if self.store is not None:
+            self._follow_store()
         start = time.perf_counter()
         prepared = number_lines(batch, self.file_pattern).select("file_seq", "line_no", self.words).persist()
         rows, longest = prepared.agg(F.count("*"), F.max("line_no")).first()
         prepared_at = time.perf_counter()
-        (tm.score(self.model, prepared)
-         .withColumn("predicted_category", tm.predicted_category(self.model))
-         .select(*PREDICTION_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.predictions_path}/batch_id={batch_id}"))
+        self.scored_rows.write(batch_id, tm.score(self.model, prepared).select(
+            "*", tm.predicted_category(self.model).alias("predicted_category"),
+            F.lit(self.model_version).cast("int").alias("model_version")))
         scored_at = time.perf_counter()
         prep_ms = round((prepared_at - start) * 1000, 3)
         pred_ms = round((scored_at - prepared_at) * 1000, 3)
         total_ms = round(prep_ms + pred_ms, 3)
-        metrics = batch.sparkSession.range(1, numPartitions=1).select(
+        self.batch_metrics.write(batch_id, batch.sparkSession.range(1, numPartitions=1).select(
             F.lit(self.run_id).alias("run_id"),
             F.lit(self.batch_size or longest or 0).cast("long").alias("batch_size"),
             F.lit(rows).cast("long").alias("rows_in_batch"),
-            *[F.lit(ms).alias(c) for c, ms in zip(LATENCY_COLUMNS, (prep_ms, pred_ms, total_ms))])
-        metrics.write.mode("overwrite").parquet(f"{self.metrics_path}/batch_id={batch_id}")
+            *[F.lit(ms).alias(c) for c, ms in zip(LATENCY_COLUMNS, (prep_ms, pred_ms, total_ms))]))
         prepared.unpersist()
 
     def start(self, spark: SparkSession, in_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
@@ -133,12 +175,10 @@ class ScoringRun:
         return self._finished(spark).select(*PREDICTION_COLUMNS, "batch_id", *LATENCY_COLUMNS)
 
     def _finished(self, spark: SparkSession) -> DataFrame:
-        scored = spark.read.parquet(self.predictions_path).withColumn("batch_id", F.col("batch_id").cast("long"))
-        return scored.join(self.metrics(spark), "batch_id")
+        return self.scored_rows.read().join(self.metrics(spark), "batch_id")
 
     def metrics(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.metrics_path).select(
-            "run_id", F.col("batch_id").cast("long"), "batch_size", "rows_in_batch", *LATENCY_COLUMNS)
+        return self.batch_metrics.read().select("run_id", "batch_id", "batch_size", "rows_in_batch", *LATENCY_COLUMNS)
 
 
 def run_to_completion(query, seconds: float | None = None) -> None:
@@ -153,23 +193,23 @@ def run_to_completion(query, seconds: float | None = None) -> None:
 
 def score_in_sessions(spark: SparkSession, model: PipelineModel, resources: Resources, in_dir: str, out_dir: str,
                       checkpoint: str, seconds: float = 600) -> DataFrame:
-    """Score a folder's files in sessions of at most ``seconds``; say which session scored each row.
+    """Score a folder's files in sessions of about ``seconds``; say which session scored each row.
 
-    A session that runs out of time is stopped, even within a file; the next one
-    scores that file again as a whole and replaces what was written of it.
-    Sessions follow each other until one of them finds no more files.  A limit
-    too short for a single file raises ``TimeoutError``.
+    A session's time starts with its first file.  When it is over, the file in hand is
+    finished and the stream stops, so each session scores at least one file, however short
+    it is.  Sessions follow each other until none is left.
     """
     session, drained = 0, False
     while not drained:
         session += 1
-        run = ScoringRun(model, resources, out_dir, run_id=str(session))
+        run = ScoringRun(model, resources, out_dir, run_id=str(session), seconds=seconds)
         query = run.start(spark, in_dir, checkpoint)
-        drained = query.awaitTermination(seconds)
-        if not drained:
-            query.stop()
-            if not query.recentProgress:
-                raise TimeoutError(f"no file was scored within {seconds} seconds")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if not run.out_of_time:
+                raise
+        drained = not run.out_of_time
     return run._finished(spark).select("file_seq", "line_no", "predicted_category",
                                        F.col("run_id").cast("int").alias("session_no"))
 
@@ -189,14 +229,10 @@ def scan_batches(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str
     Returns everything read so far (file_seq, line_no, the four file columns,
     batch_id).  Re-running with the same checkpoint reads only new files.
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        (number_lines(batch).drop("_file").dropDuplicates(["file_seq", "line_no"])
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
-
-    process_files(spark, in_dir, checkpoint, store, max_files_per_trigger)
-    return spark.read.parquet(out_dir).select(
-        "file_seq", "line_no", "rawData", "tokens", "sentiment", "Category",
-        F.col("batch_id").cast("long"))
+    table = BatchTable(spark, out_dir, POST_SCHEMA)
+    process_files(spark, in_dir, checkpoint, lambda batch, batch_id: table.write(batch_id, number_lines(batch)),
+                  max_files_per_trigger)
+    return table.read()
 
 
 def drain_folder(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
@@ -204,22 +240,18 @@ def drain_folder(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str
     """Process every file present at start, one per batch, then stop by itself.
 
     Returns one row per batch processed by this run: batch_id, file_seq and
-    rows (distinct lines of that file).  A second run with the same
-    checkpoint finds no new files and returns no rows.
+    rows (lines of that file).  A second run with the same checkpoint finds no new
+    files and returns no rows.
     """
     seen: list[int] = []
+    table = BatchTable(spark, out_dir, "file_seq bigint, rows bigint")
 
     def summarise(batch: DataFrame, batch_id: int) -> None:
-        (number_lines(batch).groupBy("file_seq").agg(F.count_distinct("line_no").alias("rows"))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+        table.write(batch_id, number_lines(batch).groupBy("file_seq").agg(F.count(F.lit(1)).alias("rows")))
         seen.append(batch_id)
 
     process_files(spark, in_dir, checkpoint, summarise, max_files_per_trigger)
-    schema = "batch_id bigint, file_seq bigint, rows bigint"
-    if not seen:
-        return spark.createDataFrame([], schema)
-    return (spark.read.parquet(out_dir).where(F.col("batch_id").isin(seen))
-            .select(F.col("batch_id").cast("long"), "file_seq", "rows"))
+    return table.read().where(F.col("batch_id").isin(seen)).select("batch_id", "file_seq", "rows")
 
 
 def accuracy_over_time(predictions: DataFrame, stored: DataFrame) -> DataFrame:
