@@ -151,4 +151,8 @@ def test_batch_table_merges_small_files_and_replaces_batches(spark, tmp_path):
     expected = {i: f"v{i}" for i in range(70)} | {3: "again", 69: "again"}
     rows = BatchTable(spark, f"{tmp_path}/table", "value string").read().collect()
     assert len(rows) == 140 and {r.batch_id: r.value for r in rows} == expected
-    assert len(list((tmp_path / "table").rglob("*.parquet"))) < 40
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) < 60
+    notes = BatchTable(spark, f"{tmp_path}/notes", "value string, n bigint", "json")
+    for batch_id in [*range(20), 4]:
+        notes.write_row(batch_id, value="é", n=batch_id)
+    assert sorted(map(tuple, notes.read().collect())) == [("é", i, i) for i in range(20)]

@@ -4,13 +4,31 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(spark: SparkSession) -> tuple:
+    # Looking a class up costs a call for each part of its name.
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _path(spark: SparkSession, name: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+    make, settings = _hadoop(spark)
+    path = make(name)
+    return path, path.getFileSystem(settings)
+
+
+def write_text(spark: SparkSession, name: str, text: str) -> None:
+    """Write a new file."""
+    path, store = _path(spark, name)
+    stream = store.create(path)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def file_sizes(spark: SparkSession, files: Sequence[str]) -> list[int]:
@@ -70,11 +88,7 @@ class Register:
         """Make ``text`` the latest."""
         target = f"{self.folder}/{self._latest() + 1:010d}"
         draft, store = _path(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = store.create(draft)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
+        write_text(self.spark, draft.toString(), text)
         if not store.rename(draft, _path(self.spark, target)[0]):
             raise OSError(f"{target} exists already: another process writes here too")
         self.made.append(target)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
@@ -58,6 +58,17 @@ def post_files(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(records.physical_lines(spark.read.option("lineSep", "\n").text(folder)))
 
 
+@cache
+def _post_columns(pattern: str) -> list[Column]:
+    def value(position: int, name: str) -> Column:
+        text = F.nullif(F.get("fields", F.lit(position)), F.lit(delimited.NULL_MARKER))
+        return text.try_cast(tables.LABELLED_FILE_SCHEMA[name].dataType).alias(name)
+
+    return [F.regexp_extract("path", pattern, 1).try_cast("bigint").alias("file_seq"),
+            F.col("record_no").cast("int").alias("line_no"),
+            *[value(i, name) for i, name in enumerate(tables.LABELLED_FILE_SCHEMA.names)]]
+
+
 def number_lines(lines: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame:
     """Posts of a micro-batch of physical lines: ``file_seq``, ``line_no`` and the four columns of the files.
 
@@ -66,14 +77,7 @@ def number_lines(lines: DataFrame, pattern: str = FILE_SEQ_PATTERN) -> DataFrame
     """
     spark = lines.sparkSession
     cut = max(file_sizes(spark, lines.inputFiles()), default=0) > records.uncut_size(spark)
-
-    def value(position: int, name: str) -> Column:
-        text = F.nullif(F.get("fields", F.lit(position)), F.lit(delimited.NULL_MARKER))
-        return text.try_cast(tables.LABELLED_FILE_SCHEMA[name].dataType).alias(name)
-
-    return records.split_files(lines, "\t", cut).select(
-        F.regexp_extract("path", pattern, 1).try_cast("bigint").alias("file_seq"), F.col("record_no").cast("int").alias("line_no"),
-        *[value(i, name) for i, name in enumerate(tables.LABELLED_FILE_SCHEMA.names)])
+    return records.split_files(lines, "\t", cut).select(_post_columns(pattern))
 
 
 def words_of(resources: Resources) -> Column:
@@ -120,7 +124,7 @@ class ScoringRun:
 
     @cached_property
     def batch_metrics(self) -> BatchTable:
-        return BatchTable(SparkSession.active(), f"{self.out_dir}/metrics", METRICS_SCHEMA)
+        return BatchTable(SparkSession.active(), f"{self.out_dir}/metrics", METRICS_SCHEMA, "json")
 
     def _follow_store(self) -> None:
         version = self.store.version_in_use()
@@ -154,11 +158,9 @@ class ScoringRun:
         prep_ms = round((prepared_at - start) * 1000, 3)
         pred_ms = round((scored_at - prepared_at) * 1000, 3)
         total_ms = round(prep_ms + pred_ms, 3)
-        self.batch_metrics.write(batch_id, batch.sparkSession.range(1, numPartitions=1).select(
-            F.lit(self.run_id).alias("run_id"),
-            F.lit(self.batch_size or longest or 0).cast("long").alias("batch_size"),
-            F.lit(rows).cast("long").alias("rows_in_batch"),
-            *[F.lit(ms).alias(c) for c, ms in zip(LATENCY_COLUMNS, (prep_ms, pred_ms, total_ms))]))
+        self.batch_metrics.write_row(
+            batch_id, run_id=self.run_id, batch_size=self.batch_size or longest or 0, rows_in_batch=rows,
+            **dict(zip(LATENCY_COLUMNS, (prep_ms, pred_ms, total_ms))))
         prepared.unpersist()
 
     def start(self, spark: SparkSession, in_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
