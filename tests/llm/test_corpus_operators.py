@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 from collections import Counter
@@ -157,13 +158,36 @@ def test_fingerprints_tell_shared_ends_and_successors(spark, odd):
     assert left.span(4, 10) == right.span(2, 8) and left.common_extension(4, right, 2) == 6
 
 
+def test_each_text_is_edited_with_the_start_of_the_next(spark):
+    texts = {3: "abcdefgh", 1: "öé漢字x", 7: None, 5: "12"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in fingerprints.fingerprint_with_edits(rows).collect()}
+    edited = {1: "öé漢字a", 3: "abcdef12", 5: "12", 7: ""}
+    assert {i: r.edited_sha256 for i, r in found.items()} == {
+        i: hashlib.sha256(text.encode()).hexdigest() for i, text in edited.items()}
+    assert {i: r.edited_fingerprint for i, r in found.items()} == {i: fingerprints.fingerprint(t) for i, t in edited.items()}
+    last = fingerprints.fingerprint_with_edits(rows.where("doc_id <> 7")).where("doc_id = 5").first()
+    assert last.near_next == fingerprints.likeness(last.fingerprint, fingerprints.fingerprint("öé漢字x"))
+
+
+def test_likeness_follows_the_share_of_common_text():
+    for parts in (8, 40, 400):
+        pieces = [" ".join(words(1000 * parts + i, 40)) for i in range(parts)]
+        for changed in (0, parts // 4, parts // 2, parts):
+            other = [" ".join(words(9_000_000 + i, 40)) if i < changed else p for i, p in enumerate(pieces)]
+            random.Random(6).shuffle(other)
+            alike = fingerprints.likeness(*map(fingerprints.fingerprint, (" ".join(pieces), " ".join(other))))
+            assert alike == pytest.approx(1 - changed / parts, abs=0.16)
+
+
 def test_texts_with_spread_edits_are_near(spark):
     text = " ".join(words(13, 500))
     tenth = len(text) // 10
     edited = text[:tenth] + "#" + text[tenth:9 * tenth] + "##" + text[9 * tenth + 1:]
     rows = fingerprints.fingerprint_with_edits(documents(spark, [text, edited, " ".join(words(14, 500))])).collect()
     near = {r.doc_id: r.near_next for r in rows}
-    assert near[0] > 0.99 and near[1] < 0.1
+    assert near[0] > 0.8 and near[1] < 0.1
+    assert near[0] == fingerprints.likeness(*map(fingerprints.fingerprint, (text, edited)))
     once, thrice = fingerprints.PrefixHashes(text), fingerprints.PrefixHashes(text * 3)
     assert fingerprints.shared_part(once, thrice) == fingerprints.shared_part(thrice, once) == pytest.approx(1 / 3)
 

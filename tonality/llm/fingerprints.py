@@ -11,13 +11,20 @@ two places by binary search, because equality of prefixes is monotone.
 A fingerprint keeps the hashes of the prefixes and suffixes whose lengths lie on
 one fixed grid, each step about an eighth longer than the last.  The grid is the
 same for all texts, so two fingerprints tell how far their texts agree from
-either end, while their size grows only with the logarithm of the length.
+either end.
+
+It also keeps hashes of spans.  A text is cut wherever the few characters before a place
+have a hash of a certain form, so equal passages are cut into equal spans, wherever they
+stand.  Of many spans, those with the least hashes stay, which are the same choice in
+every text.  They tell how much two texts have in common away from their ends.  The size
+of a fingerprint grows only with the logarithm of the length.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +38,9 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 1_103_515_245)
 GRID_STEP = 8  # each grid length is 1/8 longer than the one before
 CHUNKS_PER_PARTITION = 4
+CUT_CHARS = 6  # characters that decide whether a span ends after them
+SPAN_CHARS = 24  # mean length of a span
+SPANS = 128  # spans kept in a fingerprint
 WINDOW = 32  # shortest run of characters that counts as shared away from the ends
 
 
@@ -38,6 +48,7 @@ class PrefixHashes:
     """Prefix hash arrays of one text."""
 
     powers = [np.ones(1, dtype=np.int64) for _ in BASES]
+    inverses = np.ones(1, dtype=np.int64)  # of the first base's powers
 
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64) + 1
@@ -56,6 +67,26 @@ class PrefixHashes:
         cls.powers[b] = known
         return known
 
+    @classmethod
+    def _inverses(cls, length: int) -> np.ndarray:
+        known = cls.inverses
+        while len(known) < length:
+            known = np.concatenate([known, known * pow(BASES[0], -len(known), PRIME) % PRIME])
+        cls.inverses = known
+        return known
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of many spans in the first base."""
+        sums = self.sums[0]
+        return (sums[ends] - sums[starts]) % PRIME * self._inverses(self.length + 1)[starts] % PRIME
+
+    def content_spans(self) -> np.ndarray:
+        """Hashes of the spans between places chosen by the text itself."""
+        at = np.arange(max(0, self.length - CUT_CHARS))
+        cuts = at[_scattered(self.spans(at, at + CUT_CHARS)) % SPAN_CHARS == 0] + CUT_CHARS
+        edges = np.concatenate([[0], cuts, [self.length]])
+        return _scattered(self.spans(edges[:-1], edges[1:]))
+
     def span(self, start: int, end: int) -> tuple[int, ...]:
         """Hash of text[start:end], the same wherever that span stands."""
         return tuple(int(s[end] - s[start]) * pow(base, -start, PRIME) % PRIME
@@ -79,51 +110,77 @@ class PrefixHashes:
         return (self.sums[0][WINDOW:] - self.sums[0][:count]) % PRIME * raised % PRIME
 
 
-def grid(length: int) -> list[int]:
+def _scattered(hashes: np.ndarray) -> np.ndarray:
+    # Short spans have small hashes; this spreads them evenly over 32 bits, each value to another.
+    hashes = hashes * 0x9E3779B1 & 0xFFFFFFFF
+    return (hashes ^ hashes >> 15) * 0x85EBCA6B & 0xFFFFFFFF
+
+
+@cache
+def _grid_until(steps: int) -> np.ndarray:
+    out = [1]
+    while len(out) < steps:
+        out.append(out[-1] + max(1, out[-1] // GRID_STEP))
+    return np.array(out)
+
+
+def grid(length: int) -> np.ndarray:
     """Grid lengths below ``length``."""
-    out, at = [], 1
-    while at < length:
-        out.append(at)
-        at += max(1, at // GRID_STEP)
-    return out
+    steps = 64
+    while _grid_until(steps)[-1] < length:
+        steps *= 2
+    lengths = _grid_until(steps)
+    return lengths[:np.searchsorted(lengths, length)]
+
+
+def _hexadecimal(hashes: np.ndarray) -> str:
+    return hashes.astype(">u4").tobytes().hex()
+
+
+def _numbers(text: str) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(text), dtype=">u4")
 
 
 def fingerprint(text: str | PrefixHashes) -> str:
-    """``length:prefix hashes:suffix hashes`` in hexadecimal, eight digits for each hash.
+    """``length:prefix hashes:suffix hashes:span hashes`` in hexadecimal, eight digits for each hash.
 
     The last prefix hash is that of the whole text and has sixteen digits.
     """
     hashes = PrefixHashes(text) if isinstance(text, str) else text
     n = hashes.length
-    starts = "".join(f"{hashes.sums[0][at]:08x}" for at in grid(n))
-    ends = "".join(f"{hashes.span(n - at, n)[0]:08x}" for at in grid(n))
+    lengths = grid(n)
     whole = "".join(f"{int(s[n]):08x}" for s in hashes.sums)
-    return f"{n:x}:{starts}{whole}:{ends}"
+    ends = hashes.spans(n - lengths, np.full(len(lengths), n))
+    spans = np.unique(hashes.content_spans())[:SPANS] if n else np.empty(0)
+    return f"{n:x}:{_hexadecimal(hashes.sums[0][lengths])}{whole}:{_hexadecimal(ends)}:{_hexadecimal(spans)}"
 
 
 def likeness(left: str, right: str) -> float:
-    """Share of the longer text that two fingerprints show to be common at its start and end.
+    """Share of the longer text that two fingerprints show to be common.
 
-    1 for equal texts (two empty ones included); otherwise the longest common
-    grid prefix and suffix, found by binary search, over the longer length.
+    1 for equal texts (two empty ones included).  Otherwise the greater of two figures:
+    the longest common grid prefix and suffix, and the part that lies in common spans.
+    The latter is exact for texts with few spans and estimated from 128 spans for others.
     """
     if left == right:
         return 1.0
-    (n, starts, ends), (m, other_starts, other_ends) = left.split(":"), right.split(":")
+    (n, starts, ends, spans), (m, other_starts, other_ends, other_spans) = left.split(":"), right.split(":")
     n, m = int(n, 16), int(m, 16)
     lengths = grid(min(n, m))
 
     def common(a: str, b: str) -> int:
-        low, high = 0, len(lengths)
-        while low < high:
-            middle = (low + high + 1) // 2
-            if a[8 * (middle - 1):8 * middle] == b[8 * (middle - 1):8 * middle]:
-                low = middle
-            else:
-                high = middle - 1
-        return lengths[low - 1] if low else 0
+        # Prefixes are equal up to one place of the grid and differ from there on.
+        size = 8 * len(lengths)
+        agree = _numbers(a[:size]) == _numbers(b[:size])
+        last = len(agree) if agree.all() else int(agree.argmin())
+        return int(lengths[last - 1]) if last else 0
 
-    return min(common(starts, other_starts) + common(ends, other_ends), min(n, m)) / max(n, m)
+    at_ends = common(starts, other_starts) + common(ends, other_ends)
+    ours, theirs = _numbers(spans), _numbers(other_spans)
+    least = np.union1d(ours, theirs)[:SPANS]
+    share = len(np.intersect1d(np.intersect1d(ours, theirs, True), least, True)) / len(least) if len(least) else 0.0
+    in_spans = share * (n + m) / (1 + share)
+    return min(max(at_ends, in_spans), n, m) / max(n, m)
 
 
 def shared_part(left: PrefixHashes, right: PrefixHashes) -> float:
@@ -186,28 +243,21 @@ FINGERPRINT_SCHEMA = ("doc_id bigint, n_chars bigint, edited_sha256 string, fing
 
 
 def _fingerprint_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def row(doc_id, text: str, hashes: PrefixHashes, print_: str,
-            next_text: str, next_hashes: PrefixHashes, next_print: str) -> tuple:
-        def near(other: PrefixHashes, other_print: str) -> float:
-            alike = likeness(print_, other_print)
-            return alike if alike == 1 else max(alike, shared_part(hashes, other))
-
+    def row(doc_id, text: str, print_: str, next_text: str, next_print: str) -> tuple:
         cut = len(text) // 4
         edited = text[:len(text) - cut] + next_text[:cut]
-        edited_hashes = PrefixHashes(edited)
-        edited_print = fingerprint(edited_hashes)
+        edited_print = fingerprint(edited)
         return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), print_,
-                edited_print, near(edited_hashes, edited_print), near(next_hashes, next_print))
+                edited_print, likeness(print_, edited_print), likeness(print_, next_print))
 
     waiting = None
     for batch in batches:
         rows = []
         for doc_id, text, chunk, extra in zip(batch["doc_id"], batch["text"], batch["chunk"], batch["extra"]):
-            hashes = PrefixHashes(text)
-            print_ = fingerprint(hashes)
+            print_ = fingerprint(text)
             if waiting and waiting[0] == chunk:
-                rows.append(row(*waiting[1:], text, hashes, print_))
-            waiting = None if extra else (chunk, doc_id, text, hashes, print_)
+                rows.append(row(*waiting[1:], text, print_))
+            waiting = None if extra else (chunk, doc_id, text, print_)
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in FINGERPRINT_SCHEMA.split(", ")])
 
 
