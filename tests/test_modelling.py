@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tests import oracle
 from tonality.ml import features, metrics
 from tonality.ml import text_model as tm
+from tonality.ml.model_store import ModelStore
 from tonality.operators import splits
 from tonality.plans import modelling as md
 from tonality.plans import retraining
@@ -113,11 +115,33 @@ def test_misleading_terms_explain_each_wrong_class(spark, medium_dir):
 
 
 def test_refreshed_model_is_kept_only_when_better(spark, medium_dir, tmp_path):
-    found = {r.model: r for r in retraining.refresh_model(spark, medium_dir).collect()}
+    store = ModelStore(spark, str(tmp_path))
+    found = {r.model: r for r in retraining.refresh_model(spark, medium_dir, store).collect()}
     current, refreshed = found["current"], found["refreshed"]
     assert refreshed.train_rows > current.train_rows == md.training_frame(spark, medium_dir).count()
     assert refreshed.kept == (refreshed.weighted_f1 > current.weighted_f1) and current.kept != refreshed.kept
-    assert (tmp_path / "model").exists()
+    # The version that streams take up next is the kept one.
+    assert store.version_in_use() == (2 if refreshed.kept else 1)
+    assert store.load(store.version_in_use())[0].stages
+
+
+def test_featurizers_of_all_folds_equal_those_fitted_one_by_one(spark, small_dir):
+    train = md.training_frame(spark, small_dir).withColumn("fold", splits.fold_of("post_id"))
+    for f, found in enumerate(md.fold_featurizers(train, 3)):
+        index, vocabulary, idf = Pipeline(stages=[tm.label_indexer(), *tm.feature_stages()]).fit(
+            train.where(F.col("fold") != f)).stages
+        assert found.stages[0].labels == index.labels and found.stages[1].vocabulary == vocabulary.vocabulary
+        assert list(found.stages[2].getScalingVec()) == pytest.approx(list(idf.idf))
+
+
+def test_rewritten_labels_lead_to_a_new_model(spark, small_dir, tmp_path):
+    for name in ("labelled_posts", "lemmas", "stop_words"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    store = md.model_store(spark, str(tmp_path))
+    assert md.model_store(spark, str(tmp_path)) is store
+    rows = spark.read.parquet(f"{small_dir}/labelled_posts.parquet").where("post_id % 3 > 0")
+    rows.write.mode("overwrite").parquet(f"{tmp_path}/labelled_posts.parquet")
+    assert md.model_store(spark, str(tmp_path)) is not store
 
 
 def test_raw_posts_to_model(spark, medium_dir, tmp_path):

@@ -44,12 +44,17 @@ def term_statistics(df: DataFrame, words: str = "words") -> DataFrame:
 
 
 def ranked_terms(df: DataFrame, words: str, vocab_size: int, min_df: int) -> list:
-    """The ``vocab_size`` most frequent terms, ties by term, as (term, total, df).
+    """The ``vocab_size`` most frequent terms of the rows, ties by term, as (term, total, df)."""
+    return top_terms(term_statistics(df, words), vocab_size, min_df)
+
+
+def top_terms(statistics: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: int = MIN_DF) -> list:
+    """The ``vocab_size`` most frequent of (term, total, df) with a df of ``min_df`` or more, ties by term.
 
     Terms are counted by their total first, to find the total at which the
     vocabulary is full; only terms that reach it are sorted and collected.
     """
-    stats = term_statistics(df, words).where(F.col("df") >= min_df).persist()
+    stats = statistics.where(F.col("df") >= min_df).persist()
     try:
         least = found = 0
         for total, terms in sorted(stats.groupBy("total").count().collect(), reverse=True):
@@ -75,6 +80,21 @@ def fit_vocabulary(df: DataFrame, words: str = "words", vocab_size: int = VOCAB_
     return [r["term"] for r in ranked_terms(df, words, vocab_size, min_df)]
 
 
+def statistics_without_folds(df: DataFrame, folds: int, fold: str = "fold", words: str = "words") -> DataFrame:
+    """Per term: ``total_f`` and ``df_f`` over the rows outside fold f, for each of ``folds`` folds.
+
+    The words are counted once for all folds; a fold's own counts are subtracted from the sum.
+    """
+    hits = term_hits(df, words, [fold])
+    inside = [F.col(fold) == f for f in range(folds)]
+    counted = hits.groupBy("term").agg(
+        F.count(F.lit(1)).alias("total"), F.sum("first").alias("df"),
+        *[F.count_if(here).alias(f"own_total_{f}") for f, here in enumerate(inside)],
+        *[F.sum(F.when(here, F.col("first")).otherwise(0)).alias(f"own_df_{f}") for f, here in enumerate(inside)])
+    return counted.select("term", *[(F.col(c) - F.col(f"own_{c}_{f}")).alias(f"{c}_{f}")
+                                    for f in range(folds) for c in ("total", "df")])
+
+
 class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
     """Fit a term-count vocabulary with deterministic ranking (see module docstring)."""
 

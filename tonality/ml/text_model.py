@@ -67,7 +67,7 @@ def text_pipeline(settings: ModelSettings = ModelSettings(), tokenize_inside: bo
 def fit_text_model(train: DataFrame, settings: ModelSettings = ModelSettings(),
                    tokenize_inside: bool = False) -> PipelineModel:
     """Fit the pipeline on training rows (``Category`` and ``words`` or ``tokens``)."""
-    cached = train.persist()
+    cached = train.select("Category", "tokens" if tokenize_inside else "words").persist()
     try:
         return text_pipeline(settings, tokenize_inside).fit(cached)
     finally:

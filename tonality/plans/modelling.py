@@ -10,11 +10,14 @@ brought to the driver; scoring, counting and evaluation stay distributed.
 
 from __future__ import annotations
 
+import math
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -278,20 +281,47 @@ def fit_text_model(spark: SparkSession, data_dir: str, tokenize_inside: bool = T
 
 # --- tuning ----------------------------------------------------------------
 
+def fold_featurizers(train: DataFrame, folds: int) -> list[PipelineModel]:
+    """Label index, vocabulary and IDF for each fold of ``train``, fitted on its other folds only.
+
+    They equal what the pipeline's own stages learn from those rows, but the words are
+    counted once for all folds.
+    """
+    sizes = train.groupBy("fold", "Category").count().collect()
+    statistics = features.statistics_without_folds(train, folds).persist()
+    fitted = []
+    try:
+        for f in range(folds):
+            labels: dict[str, int] = {}
+            for fold, category, count in sizes:
+                if fold != f:
+                    labels[category] = labels.get(category, 0) + count
+            terms = features.top_terms(statistics.select("term", F.col(f"total_{f}").alias("total"), F.col(f"df_{f}").alias("df")))
+            if not terms:
+                raise ValueError(f"no term outside fold {f} reaches the minimum document frequency")
+            rows = sum(labels.values())
+            fitted.append(PipelineModel(stages=[
+                StringIndexerModel.from_labels(sorted(labels, key=lambda c: (-labels[c], c)), "Category", "label"),
+                CountVectorizerModel.from_vocabulary([t["term"] for t in terms], "words", "cv"),
+                ElementwiseProduct(inputCol="cv", outputCol="features", scalingVec=Vectors.dense(
+                    [math.log((rows + 1) / (t["df"] + 1)) for t in terms]))]))
+    finally:
+        statistics.unpersist()
+    return fitted
+
+
 def _fold_scores(train: DataFrame, grid, folds: int, parallelism: int):
     """Weighted F1 of every setting on every fold.
 
-    Label index, vocabulary and IDF are fitted once per fold on the other
-    folds only (validation rows never influence them); the regression is then
-    fitted for all settings on the same cached features, in parallel.
+    Validation rows never influence a fold's features.  The regression is fitted for all
+    settings on the same cached features, in parallel.
     """
-    train = train.withColumn("fold", splits.fold_of("post_id")).persist()
+    train = train.select(splits.fold_of("post_id").alias("fold"), "Category", "words").persist()
     scores = {}
     try:
-        for f in range(folds):
+        for f, featurizer in enumerate(fold_featurizers(train, folds)):
             fit_part = train.where(F.col("fold") != f)
             val_part = train.where(F.col("fold") == f)
-            featurizer = Pipeline(stages=[tm.label_indexer(), *tm.feature_stages()]).fit(fit_part)
             fit_feat = featurizer.transform(fit_part).select("label", "features").persist()
             val_feat = (tm.score(featurizer, val_part).select(tm.label_of(featurizer).alias("label"), "features")
                         .persist())

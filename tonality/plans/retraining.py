@@ -43,12 +43,15 @@ def refresh_model(spark: SparkSession, data_dir: str, store: ModelStore | None =
     """Fit the classifier anew with the labelled files that have arrived, and use the better model.
 
     Version 1 of ``store`` (by default that of :func:`tonality.plans.modelling.model_store`)
-    is the current model.  Both models score the same held-out rows, on which neither was
+    is the current model; an empty store gets the default model first.  Both models score the same held-out rows, on which neither was
     trained; a class that a model doesn't know counts as wrong.  The current model is kept
     on a tie.  A better one is saved as a new version.  The kept version is put into use,
     and streams that follow the store take it up with their next batch.
     """
     store = store or modelling.model_store(spark, data_dir)
+    if store.version_in_use() is None:
+        model, path = modelling.trained_model(spark, data_dir)
+        store.use(store.save(model, tm.load_resources_beside(spark, path)))
     train = modelling.training_frame(spark, data_dir).select("Category", "words")
     arrived = (tables.read_table(spark, data_dir, tables.INCOMING_POSTS).dropna()
                .dropDuplicates(["file_seq", "line_no"]))
