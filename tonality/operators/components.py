@@ -3,8 +3,9 @@
 Links are rewritten in rounds until every node points at the least node of its
 component.  Each round has two steps: every node's greater neighbours are linked
 to the least node around it, then every node and its smaller neighbours are.
-The number of rounds grows with the logarithm of the longest chain, the number
-of links never grows, and no component is ever gathered in one task.
+The number of rounds grows with the logarithm of the longest chain, and the number
+of links never grows.  The links of one node meet in one task, a few bytes each, so a
+node that most others link to makes that task long but not large.
 """
 
 from __future__ import annotations

@@ -85,8 +85,8 @@ def quarantine_reason() -> F.Column:
 def quarantine_labelled_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined rows to separate tables; return post_id and reason.
 
-    The checked rows are computed once and written twice (accepted rows, and
-    set-aside rows with their reason); the result is read back from both.
+    Each table is written by a scan of its own, since checking a row costs less than
+    storing it in between; the result is read back from both.
     """
     out_dir = out_dir or work_path(spark, "quarantine")
     checked = labelled(spark, data_dir).withColumn("reason", quarantine_reason())
