@@ -22,10 +22,12 @@ have been compared and their weighted Jaccard similarity is high enough.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +187,25 @@ def _sketch_table(sketches: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1)
 
 
+class Groups:
+    """Which of some items have been joined."""
+
+    def __init__(self, items: Iterable[int]):
+        self.above = {item: item for item in items}
+
+    def _top(self, item: int) -> int:
+        above = self.above
+        while above[item] != item:
+            above[item] = item = above[above[item]]
+        return item
+
+    def apart(self, one: int, other: int) -> bool:
+        return self._top(one) != self._top(other)
+
+    def join(self, one: int, other: int) -> None:
+        self.above[self._top(one)] = self._top(other)
+
+
 def closest_links(nodes: list[int], sketches: list[bytes], similarity: float) -> list[tuple[int, int]]:
     """The closest links that join the same nodes as all pairs of similar sketches do."""
     table = _sketch_table(sketches)
@@ -260,29 +281,75 @@ def places_apart(places: DataFrame, classes: DataFrame) -> DataFrame:
                     F.array(F.least("block", "partner"), F.greatest("block", "partner")).alias("pair")))
 
 
-def links_across_blocks(texts: DataFrame, apart: DataFrame, similarity: float, closest: bool) -> DataFrame:
-    """Links (left, right) between similar texts of different classes: all, or the closest of each text."""
+def block_members(texts: DataFrame, apart: DataFrame) -> DataFrame:
+    """(bucket, pair, members) of each pair of blocks."""
+    return (texts.select("node", "sketch").join(apart.hint("merge"), "node").groupBy("bucket", "pair")
+            .agg(F.collect_list(F.struct("node", "class", "block", "sketch")).alias("members")))
+
+
+def closest_links_across_blocks(texts: DataFrame, apart: DataFrame, similarity: float) -> DataFrame:
+    """Links (left, right) of each text to the one of another class that seems most similar to it."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for members in batch["members"]:
-                found = list(links_between(members, similarity))
-                if found:
-                    links = pd.DataFrame({"left": np.repeat([node for node, _, _ in found], [len(f[1]) for f in found]),
-                                          "right": np.concatenate([f[1] for f in found]),
-                                          "near": np.concatenate([f[2] for f in found])})
-                    if closest:
-                        links = pd.concat([links, links.rename(columns={"left": "right", "right": "left"})])
-                        links = links.sort_values("near").drop_duplicates("left", keep="last")
-                    yield links[["left", "right", "near"]]
-
-    links = (texts.select("node", "sketch").join(apart.hint("merge"), "node")
-             .groupBy("bucket", "pair").agg(F.collect_list(F.struct("node", "class", "block", "sketch")).alias("members"))
-             .select("members").mapInPandas(compare, "left bigint, right bigint, near double"))
-    if closest:
-        links = links.groupBy("left").agg(F.max(F.struct("near", "right")).alias("to")).select("left", "to.right")
+                best: dict[int, tuple[float, int]] = {}
+                for node, others, near in links_between(members, similarity):
+                    for other, value in zip(others.tolist(), near.tolist()):
+                        best[node] = max(best.get(node, (0.0, 0)), (value, other))
+                        best[other] = max(best.get(other, (0.0, 0)), (value, node))
+                yield pd.DataFrame([(node, other, near) for node, (near, other) in best.items()],
+                                   columns=["left", "right", "near"])
+
+    links = (block_members(texts, apart).select("members").mapInPandas(compare, "left bigint, right bigint, near double")
+             .groupBy("left").agg(F.max(F.struct("near", "right")).alias("to")).select("left", "to.right"))
     return links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
+def joining_links_across_blocks(texts: DataFrame, apart: DataFrame, regions: DataFrame, least: float,
+                                similarity: float) -> DataFrame:
+    """Links (left, right) that join all classes with truly similar texts, and no more of them than needed.
+
+    Every pair of texts that seems similar is checked where its two blocks meet.  A pair
+    of blocks puts out a link only if its own links don't join the two classes yet, so
+    fewer links than texts leave it.
+    """
+    columns = ["bucket", "pair", "node", "class", "block", "sketch"]
+
+    def with_partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Only these need their shingles.
+        for batch in batches:
+            for bucket, pair, members in zip(batch["bucket"], batch["pair"], batch["members"]):
+                found: set[int] = set()
+                for node, others, _ in links_between(members, least):
+                    found.add(node)
+                    found.update(others.tolist())
+                yield pd.DataFrame([(bucket, pair, *(m[c] for c in columns[2:])) for m in members if m["node"] in found],
+                                   columns=columns)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, lambda row: (row["bucket"], row["pair"])):
+            members = list(group)
+            bags: dict[int, list[np.ndarray]] = {}
+            for member in members:
+                bags.setdefault(member["node"], []).append(np.frombuffer(member["regions"], dtype=np.uint64))
+            class_of = {member["node"]: member["class"] for member in members}
+            groups, links = Groups(class_of.values()), []
+            for node, others, _ in links_between(members, least):
+                for other in others.tolist():
+                    if groups.apart(class_of[node], class_of[other]) and any(
+                            exact_similarity(a, b) >= similarity for a in bags[node] for b in bags[other]):
+                        groups.join(class_of[node], class_of[other])
+                        links.append((node, other))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*links)], ["left", "right"])
+
+    schema = "bucket bigint, pair array<bigint>, node bigint, class bigint, block bigint, sketch binary"
+    return (block_members(texts, apart).mapInPandas(with_partners, schema).join(regions.hint("merge"), "node")
+            .repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
+            .mapInArrow(check, "left bigint, right bigint"))
+
+
 def text_regions(documents: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, regions) of the given (node, digest), read from the documents."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -309,19 +376,13 @@ def verified_links(links: DataFrame, regions: DataFrame, similarity: float) -> D
                 bags: dict[int, list[np.ndarray]] = {}
                 for text in texts:
                     bags.setdefault(text["node"], []).append(np.frombuffer(text["regions"], dtype=np.uint64))
-                above = {node: node for node in bags}
-
-                def top(node: int) -> int:
-                    while above[node] != node:
-                        above[node] = node = above[above[node]]
-                    return node
-
+                groups = Groups(bags)
                 for pair in pairs:
                     left, right = pair["left"], pair["right"]
-                    if top(left) != top(right) and any(exact_similarity(a, b) >= similarity
-                                                       for a in bags[left] for b in bags[right]):
+                    if groups.apart(left, right) and any(exact_similarity(a, b) >= similarity
+                                                         for a in bags[left] for b in bags[right]):
                         found.append((left, right))
-                        above[top(left)] = top(right)
+                        groups.join(left, right)
             yield pd.DataFrame(found, columns=["left", "right"])
 
     size = regions.agg(F.sum(F.length("regions"))).first()[0] or 0
@@ -349,14 +410,15 @@ def similar_classes(documents: DataFrame, texts: DataFrame, similarity: float =
     links = stored(verified_links(likely, regions, similarity), "near-duplicate-links")
     classes = stored(connected_components(links), "near-duplicate-classes")
     # The closest links join nearly all that belongs together, so few texts are left to compare in full.
-    for closest in (True, False):
-        apart = stored(places_apart(places, classes), "near-duplicate-places-apart")
-        likely = stored(links_across_blocks(texts, apart, least, closest), "near-duplicate-likely-links")
-        if likely.isEmpty():
-            break
-        links = links.unionByName(stored(verified_links(likely, regions, similarity), "near-duplicate-links"))
-        classes = stored(connected_components(links), "near-duplicate-classes")
-    return classes
+    apart = stored(places_apart(places, classes), "near-duplicate-places-apart")
+    likely = stored(closest_links_across_blocks(texts, apart, least), "near-duplicate-likely-links")
+    if likely.isEmpty():
+        return classes
+    links = links.unionByName(stored(verified_links(likely, regions, similarity), "near-duplicate-links"))
+    classes = stored(connected_components(links), "near-duplicate-classes")
+    apart = stored(places_apart(places, classes), "near-duplicate-places-apart")
+    further = stored(joining_links_across_blocks(texts, apart, regions, least, similarity), "near-duplicate-links")
+    return classes if further.isEmpty() else stored(connected_components(links.unionByName(further)), "near-duplicate-classes")
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
