@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,6 +107,28 @@ def test_a_large_file_is_prepared_in_many_tasks(spark, tmp_path):
     assert posts.count() == 200_000 and posts.where(wrong).count() == 0
 
 
+def test_a_large_file_of_a_stream_is_read_in_blocks(spark, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    lines = [f'"post {i}\nsecond line"\t"post"\t"0.5"\tPositive\n' for i in range(200_000)]
+    (folder / "12.tsv").write_text("rawData\ttokens\tsentiment\tCategory\n" + "".join(lines))
+    posts = classify.scan_batches(spark, str(folder), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    wrong = "file_seq <> 12 OR rawData <> concat('post ', line_no - 1, '\nsecond line') OR batch_id <> 0"
+    assert posts.count() == 200_000 and posts.where(wrong).count() == 0
+
+
+def test_several_batches_are_at_work_at_once(spark, arrivals, tmp_path):
+    together = Barrier(len(FILES), timeout=60)
+    found = {}
+
+    def process(batch, batch_id):
+        together.wait()
+        found[batch_id] = classify.number_lines(batch).select("file_seq").distinct().collect()
+
+    classify.process_files(spark, arrivals, f"{tmp_path}/ckpt", process)
+    assert {batch_id: [r.file_seq for r in rows] for batch_id, rows in found.items()} == {0: [1], 1: [2], 2: [3]}
+
+
 def test_a_retrained_model_takes_over_a_running_stream(spark, model, arrivals, tmp_path):
     store = ModelStore(spark, f"{tmp_path}/models")
     store.use(store.save(model, RESOURCES))
