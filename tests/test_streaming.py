@@ -179,3 +179,22 @@ def test_batch_table_merges_small_files_and_replaces_batches(spark, tmp_path):
     for batch_id in [*range(20), 4]:
         notes.write_row(batch_id, value="é", n=batch_id)
     assert sorted(map(tuple, notes.read().collect())) == [("é", i, i) for i in range(20)]
+
+
+def test_batches_that_wait_are_worked_on_together(spark, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for seq in range(1, 41):
+        file = folder / f"{seq}.tsv"
+        file.write_text("rawData\ttokens\tsentiment\tCategory\n" + f'"post {seq}"\t"post"\t"0.5"\tPositive\n' * (seq % 3))
+        os.utime(file, (1_700_000_000 + seq,) * 2)
+    calls, table = [], BatchTable(spark, f"{tmp_path}/out", "file_seq bigint, rawData string")
+
+    def process(lines, batch_ids, batch_id):
+        calls.append(batch_ids)
+        table.write_batches(batch_ids, classify.number_lines(lines, classify.FILE_SEQ_PATTERN, batch_id))
+
+    classify.process_backlog(spark, str(folder), f"{tmp_path}/ckpt", process)
+    assert sorted(i for ids in calls for i in ids) == list(range(40)) and len(calls) < 30
+    rows = sorted((r.batch_id, r.file_seq, r.rawData) for r in table.read().collect())
+    assert rows == [(seq - 1, seq, f"post {seq}") for seq in range(1, 41) for _ in range(seq % 3)]

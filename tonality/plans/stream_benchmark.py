@@ -40,7 +40,7 @@ def latency_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None =
             sample.where(F.col("_rn") <= rows).select("rawData", "tokens", "sentiment", "Category", chunk)
             .repartition(files, "file_seq"), f"{folder}/arrivals", partition_by=["file_seq"])
         run = classify.ScoringRun(model, resources, f"{folder}/scored", run_id=f"size-{size}", batch_size=size,
-                                  file_pattern=r"file_seq=(\d+)/", at_once=1)
+                                  file_pattern=r"file_seq=(\d+)/", at_once=1, together=1)
         classify.run_to_completion(run.start(spark, f"{folder}/arrivals/file_seq=*", work_path(spark, "benchmark_ckpt")))
         return run.metrics(spark)
 
