@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text
 from tonality.ml import text_model as tm
-from tonality.operators import splits
+from tonality.operators import components, splits
 from tonality.operators.components import connected_components
 
 
@@ -37,6 +37,16 @@ def test_components_follow_chains_loops_and_hubs(spark):
     assert found == ({i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)} | {30: 30, 31: 30, 40: 40})
 
 
+def test_dense_groups_start_with_a_link_for_each_node(spark, monkeypatch):
+    sizes, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda edges: sizes.append(edges.count()) or large_star(edges))
+    links = [(i, j) for i in range(60) for j in range(i)] + [(100, 101)]
+    found = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(links, "left bigint, right bigint")).collect()}
+    assert found == {i: 0 for i in range(60)} | {100: 100, 101: 100}
+    assert max(sizes) == 60
+
+
 def test_categories_unknown_to_a_model_match_no_prediction(spark):
     train = spark.createDataFrame([("Positive", ["good"])] * 6 + [("Negative", ["bad"])] * 6,
                                   "Category string, words array<string>")

@@ -4,19 +4,24 @@ Links are rewritten in rounds until every node points at the least node of its
 component.  Each round has two steps: every node's greater neighbours are linked
 to the least node around it, then every node and its smaller neighbours are.
 The number of rounds grows with the logarithm of the longest chain, and the number
-of links never grows.  The links of one node meet in one task, a few bytes each, so a
+of links never grows.  Before the first round, each task joins what it can among the links
+that it reads, so a dense group starts with about one link for each node.  The links of one node meet in one task, a few bytes each, so a
 node that most others link to makes that task long but not large.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonality.session import work_path
 
+TASK_LINKS = 1 << 18
+
 
 def connected_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
     """(node, component) for every node that a link names; component is its least node.
@@ -29,7 +34,8 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     folder = work_path(spark, f"components-{uuid.uuid4().hex}")
     ends = links.where(F.col(left).isNotNull() & F.col(right).isNotNull())
     nodes = ends.select(F.explode(F.array(left, right)).alias("node")).distinct()
-    edges = _tidy(ends.select(F.col(left).alias("u"), F.col(right).alias("v")))
+    _tidy(ends.select(F.col(left).alias("u"), F.col(right).alias("v"))).write.parquet(f"{folder}/links")
+    edges = _joined_in_tasks(spark.read.parquet(f"{folder}/links"))
 
     before, turn = None, 0
     while True:
@@ -50,6 +56,25 @@ def _tidy(edges: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
+def _joined_in_tasks(edges: DataFrame) -> DataFrame:
+    """Links from each node to the least one that the links of its task join it to."""
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lower: dict = {}
+
+        def least(node):
+            while (below := lower.setdefault(node, node)) != node:
+                lower[node] = node = lower[below]
+            return node
+
+        for batch in batches:
+            for u, v in zip(batch["u"].tolist(), batch["v"].tolist()):
+                u, v = least(u), least(v)
+                lower[max(u, v)] = min(u, v)
+        yield pd.DataFrame([(node, least(node)) for node in lower], columns=["u", "v"])
+
+    return _tidy(edges.coalesce(1 + edges.count() // TASK_LINKS).mapInPandas(join, edges.schema))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
                         .alias("e")).select("e.u", "e.v")
