@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tonality.ml import text_model as tm
 from tonality.ml.model_store import ModelStore
 from tonality.operators.resources import Resources
-from tonality.streaming import classify, live_model, monitoring
+from tonality.streaming import classify, live_model, monitoring, progress
 from tonality.streaming.batch_table import BatchTable
 
 FILES = {
@@ -198,3 +198,49 @@ def test_batches_that_wait_are_worked_on_together(spark, tmp_path):
     assert sorted(i for ids in calls for i in ids) == list(range(40)) and len(calls) < 30
     rows = sorted((r.batch_id, r.file_seq, r.rawData) for r in table.read().collect())
     assert rows == [(seq - 1, seq, f"post {seq}") for seq in range(1, 41) for _ in range(seq % 3)]
+
+
+def write_file(folder, name, seq, text):
+    file = folder / name
+    file.write_text("rawData\ttokens\tsentiment\tCategory\n" + f'"{text}"\t"post"\t"0.5"\tPositive\n')
+    os.utime(file, (1_700_000_000 + seq,) * 2)
+
+
+def test_files_are_known_without_a_job_for_each(spark, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for seq in range(25):
+        write_file(folder, f"a b%20[{seq}]é.{seq}.tsv", seq, f"post {seq}")
+    found, asked = {}, []
+
+    class Rows:
+        def select(self, *columns):
+            asked.append(columns)
+            raise AssertionError("the rows of a batch were asked for its file")
+
+    def look(batch, batch_id):
+        found[batch_id] = (files.of(Rows(), batch_id), [row.path for row in batch.select("path").distinct().collect()])
+
+    files = progress.FilesOfBatches(spark, f"{tmp_path}/ckpt")
+    writer = classify.post_file_stream(spark, str(folder)).writeStream.foreachBatch(look).trigger(availableNow=True)
+    progress.start_stream(spark, writer, f"{tmp_path}/ckpt").awaitTermination()
+    assert len(found) == 25 and not asked
+    assert all(noted == seen and len(noted) == 1 for noted, seen in found.values())
+    posts = classify.scan_batches(spark, str(folder), f"{tmp_path}/out", f"{tmp_path}/scan")
+    assert sorted((r.batch_id, r.file_seq, r.rawData) for r in posts.collect()) == [(i, i, f"post {i}") for i in range(25)]
+
+
+def test_no_file_is_lost_when_a_stream_ends_before_its_batch_begins(spark, tmp_path):
+    folder, paths = tmp_path / "arrivals", (f"{tmp_path}/arrivals", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    folder.mkdir()
+    write_file(folder, "1.tsv", 1, "first")
+    classify.scan_batches(spark, *paths)
+    write_file(folder, "2.tsv", 2, "second")
+    classify.scan_batches(spark, *paths[:1], f"{tmp_path}/other", paths[2])
+    # As if the stream had ended when it knew of the second file but had not begun its batch.
+    for name in ("offsets", "commits"):
+        for file in (f"{tmp_path}/ckpt/{name}/1", f"{tmp_path}/ckpt/{name}/.1.crc"):
+            if os.path.exists(file):
+                os.remove(file)
+    write_file(folder, "3.tsv", 3, "third")
+    assert sorted(r.rawData for r in classify.scan_batches(spark, *paths).collect()) == ["first", "second", "third"]
